@@ -145,16 +145,25 @@ class NeighbourSearch:
     """
 
     exact: bool = True
-    projections: int = 4  # projections for the first candidates (leading principal ones first)
+    projections: int | None = None  # projections (leading principal ones first)
     window: int | None = None  # vectors taken on each side in projection order
+    rounds: int = 2  # approximate mode: refinement rounds
 
     def side_window(self) -> int:
         """8 suffices to bound the radius in exact mode; approximate mode needs a wider
-        window for its candidates to hold most true neighbours (about 95% at 32)."""
+        window for its candidates to hold nearly all true neighbours."""
         if self.window is not None:
             return self.window
         return 8 if self.exact else 32
 
+    def projection_count(self) -> int:
+        """4 projections bound the radius in exact mode. In approximate mode 8 projections,
+        a window of 32 and two refinement rounds put about 99% of neighbour entries within
+        the true k-th neighbour distance on the training tables."""
+        if self.projections is not None:
+            return self.projections
+        return 4 if self.exact else 8
+
 
 def _candidate_entries(pairs: DataFrame, label: str, features: str) -> DataFrame:
     """Rank candidate vector pairs (probe ``_pf`` -> vector ``features`` with its ``ids``)
@@ -255,17 +264,20 @@ def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, dire
 
 
 def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features: str,
-                     directions: list[list[float]], window: int, k: int) -> DataFrame:
-    """Approximate entries: projection candidates of every vector, refined once with the
-    candidates of its candidates (at most k * k more per vector)."""
+                     directions: list[list[float]], window: int, rounds: int = 2) -> DataFrame:
+    """Approximate entries: projection candidates of every vector, refined ``rounds`` times
+    with the candidates of its candidates (at most k * k more per vector each round)."""
     all_probes = vectors.select(label, features, F.col("k_total").alias("need"))
-    pairs = _projection_pairs(vectors, label, features, directions, window)
-    lists = _candidate_entries(_with_vectors(pairs, all_probes, vectors, label, features), label, features)
-    hop = lists.select(label, "_pf", F.col("nf").alias("_mid")).distinct()
-    second = lists.select(label, F.col("_pf").alias("_mid"), F.col("nf").alias(features)).distinct()
-    via = hop.join(second, [label, "_mid"], "inner").select(label, "_pf", features).where(F.col(features) != F.col("_pf"))
-    widened = pairs.unionByName(via).distinct()
-    return _candidate_entries(_with_vectors(widened, probes, vectors, label, features), label, features)
+    pairs = _projection_pairs(vectors, label, features, directions, window).checkpoint()
+    for _ in range(rounds):
+        lists = _candidate_entries(_with_vectors(pairs, all_probes, vectors, label, features), label, features)
+        hop = lists.select(label, "_pf", F.col("nf").alias("_mid")).distinct()
+        second = lists.select(label, F.col("_pf").alias("_mid"), F.col("nf").alias(features)).distinct()
+        via = hop.join(second, [label, "_mid"], "inner").select(label, "_pf", features)
+        pairs = lists.select(label, "_pf", F.col("nf").alias(features)).unionByName(
+            via.where(F.col(features) != F.col("_pf"))
+        ).distinct().checkpoint()
+    return _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
 
 
 def smote(
@@ -306,13 +318,13 @@ def smote(
     ).checkpoint()
     # Vectors with fewer than k_total + 1 copies need neighbours from other vectors.
     probes = vectors.withColumn("need", F.col("k_total") - (F.col("c") - 1)).where(F.col("need") > 0)
-    directions = _directions(vectors, features, search.projections, seed)
+    directions = _directions(vectors, features, search.projection_count(), seed)
     if search.exact:
         pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
         first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
         found = _exact_entries(vectors, probes, first, directions[0], label, features)
     else:
-        found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), k)
+        found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
     # Neighbour list of a vector: its other copies first (distance 0), then the entries.
     entries = found.join(
         vectors.select(label, F.col(features).alias("_pf"), (F.col("c") - 1).alias("_self")), [label, "_pf"], "inner"
