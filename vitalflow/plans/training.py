@@ -252,3 +252,9 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def mask_training_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, label and the masked model input (age indicators, gender 0, default measures)."""
+    measures = load_measures(read_table(spark, tables_dir, "measures"))
+    return assemble_training_features(prepare_training_table_job(spark, tables_dir), masked=True, measures=measures)
