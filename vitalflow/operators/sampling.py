@@ -186,6 +186,8 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
     from pyspark.ml.functions import array_to_vector
 
     dims = vectors.select(F.size(features)).first()[0]
+    if vectors.limit(2).count() < 2:
+        return [[1.0] + [0.0] * (dims - 1)]
     leading = max(1, min(3, dims, count))
     pca = PCA(k=leading, inputCol="_v", outputCol="_pc").fit(vectors.select(array_to_vector(F.col(features)).alias("_v")))
     directions = [[float(x) for x in pca.pc.toArray()[:, i]] for i in range(leading)]
@@ -318,12 +320,17 @@ def smote(
     ).checkpoint()
     # Vectors with fewer than k_total + 1 copies need neighbours from other vectors.
     probes = vectors.withColumn("need", F.col("k_total") - (F.col("c") - 1)).where(F.col("need") > 0)
-    directions = _directions(vectors, features, search.projection_count(), seed)
-    if search.exact:
+    if probes.isEmpty():
+        # Every vector has enough copies of itself (or its class has a single row).
+        found = probes.select(label, F.col(features).alias("_pf"), F.lit(1).alias("rank"),
+                              F.col(features).alias("nf")).limit(0)
+    elif search.exact:
+        directions = _directions(vectors, features, search.projection_count(), seed)
         pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
         first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
         found = _exact_entries(vectors, probes, first, directions[0], label, features)
     else:
+        directions = _directions(vectors, features, search.projection_count(), seed)
         found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
     # Neighbour list of a vector: its other copies first (distance 0), then the entries.
     entries = found.join(
