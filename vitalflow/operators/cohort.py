@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,49 +121,39 @@ def latest_observation_dates(observations: DataFrame) -> DataFrame:
     )
 
 
-def _newest_first_key(ts: Column, seq: Column) -> Column:
-    """A decimal key ordering rows by later time first, then smaller obs_seq.
-
-    micros * 10^20 + (2^63 - 1 - obs_seq): the second term lies in [0, 2^64), below
-    10^20, and every Spark timestamp keeps the key within DECIMAL(38, 0). A primitive key
-    lets ``max_by`` run in a hash aggregate with partial aggregation.
-    """
-    micros = F.unix_micros(ts).cast("decimal(38,0)")
-    rest = F.lit(Decimal(2**63 - 1)).cast("decimal(38,0)") - seq.cast("decimal(38,0)")
-    return (micros * F.lit(Decimal(10**20)).cast("decimal(38,0)") + rest).cast("decimal(38,0)")
-
-
 def observation_summary(observations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """One pass over observations: per PATIENT the latest observation date, the latest
     numeric exam date and the ten measures of that exam (the whole last exam; older
     values never carry forward).
 
     This is the same result as joining ``exam_pivot`` back at ``latest_exam_dates``, but
-    it scans and shuffles the large table once, and its partial (map-side) hash
-    aggregation leaves at most one row per patient per task before the shuffle. Rows
-    equal in obs_seq are copies of one another, so the latest date and the smallest
-    obs_seq pick the first-written value.
+    it scans and shuffles the large table once, and its partial (map-side) aggregation
+    leaves at most one row per patient per task before the shuffle. Each measure takes
+    the minimum of (-time, obs_seq, value): the latest date, then the first-written row.
+    The value is parsed once per row in the projection below the aggregate. (A struct
+    minimum runs as a sort-based aggregate; it measured faster here than a hash aggregate
+    over an equivalent DECIMAL(38) key, and it spills rather than failing.)
     """
     parsed = observations.select(
         "PATIENT", "DATE", "DESCRIPTION", "obs_seq",
         F.when(F.col("TYPE") == F.lit("numeric"), parse_decimal(F.col("VALUE"))).alias("_v"),
     ).withColumn("_num", F.col("_v").isNotNull() & F.col("DATE").isNotNull())
-    key = _newest_first_key(F.col("DATE"), F.col("obs_seq"))
+    newest_first = F.struct((-F.unix_micros(F.col("DATE"))).alias("t"), F.col("obs_seq").alias("s"), F.col("_v").alias("v"))
     aggs = [
         F.max("DATE").alias("latest_obs_date"),
         F.max(F.when(F.col("_num"), F.col("DATE"))).alias("latest_exam_date"),
     ]
     for m in measures:
         is_m = F.col("_num") & (F.col("DESCRIPTION") == F.lit(m.description))
-        aggs.append(F.max(F.when(is_m, F.col("DATE"))).alias(f"_d{m.measure_id}"))
-        aggs.append(F.max_by(F.when(is_m, F.col("_v")), F.when(is_m, key)).alias(f"_m{m.measure_id}"))
+        aggs.append(F.min(F.when(is_m, newest_first)).alias(f"_m{m.measure_id}"))
     summary = parsed.groupBy("PATIENT").agg(*aggs)
+    exam_t = -F.unix_micros(F.col("latest_exam_date"))
     return summary.select(
         "PATIENT",
         "latest_obs_date",
         "latest_exam_date",
         *[
-            F.when(F.col(f"_d{m.measure_id}") == F.col("latest_exam_date"), F.col(f"_m{m.measure_id}")).alias(m.feature_name)
+            F.when(F.col(f"_m{m.measure_id}.t") == exam_t, F.col(f"_m{m.measure_id}.v")).alias(m.feature_name)
             for m in measures
         ],
     )
