@@ -172,9 +172,13 @@ def split_label_distribution_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _train_part(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = assemble_training_features_job(spark, tables_dir)
-    split = stratified_split_job(spark, tables_dir).where(~F.col("is_test")).select("Id")
-    return features.join(split, "Id", "inner")
+    """Featured train rows of the split. The training table is built once and
+    checkpointed, and both the features and the split are derived from it."""
+    measures = load_measures(read_table(spark, tables_dir, "measures"))
+    training = prepare_training_table_job(spark, tables_dir).checkpoint()
+    features = assemble_training_features(training, measures=measures)
+    split = SM.stratified_split(training.select("Id", "is_ill"), "Id", "is_ill", TEST_FRACTION, SEED)
+    return features.join(split.where(~F.col("is_test")).select("Id"), "Id", "inner")
 
 
 def smote_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
