@@ -34,6 +34,7 @@ JOBS = {
     "cohort_profile": P.cohort_profile_job,
     "training_age_features": TR.training_age_features_job,
     "cohort_band_profile": TR.cohort_band_profile_job,
+    "split_label_distribution": TR.split_label_distribution_job,
 }
 
 

@@ -102,3 +102,21 @@ def test_scoring_features_fill_defaults(spark):
             silver = silver.withColumn(m.feature_name, F.lit(None).cast("double"))
     arr = silver.select(FD.model_feature_array(silver, F.col("gender")).alias("f")).first()["f"]
     assert arr == [0.0] * 7 + [m.default_value for m in MEASURES]
+
+
+import os
+
+import pytest
+
+from tests.oracle import assert_same_rows, duck
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "vitalflow", "plans", "sql")
+
+
+@pytest.mark.parametrize("name", ["age_at_scoring", "scoring_age_bands", "calendar_age", "validate_feed_records"])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_feed_queries_match_reference_sql(spark, small_dir, odd_dir, name, which):
+    folder = small_dir if which == "small" else odd_dir
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        sql = f.read()
+    assert_same_rows(getattr(SC, f"{name}_job")(spark, folder), duck(folder), sql)
