@@ -122,7 +122,8 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing folder is an error, never replaced."""
+    model.write().save(path)
     return path
 
 

@@ -32,8 +32,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, o
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", options: dict | None = None) -> None:
-    """Write headed CSV that ``csv_scan`` reads back value for value."""
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", options: dict | None = None) -> None:
+    """Write headed CSV that ``csv_scan`` reads back value for value. An existing target
+    is an error unless the caller asks for another ``mode``."""
     write_opts = {**CSV_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "quoteAll": "false",
                   **(options or {})}
     df.write.mode(mode).options(**write_opts).csv(path)
