@@ -204,10 +204,14 @@ def _projection_pairs(vectors: DataFrame, label: str, features: str, directions:
     """(label, _pf, features) pairs of vectors within ``window`` positions of each other
     along any of the directions, within the class. Coarse projection ranges keep every
     ordering partition bounded."""
+    # One pass for the range and count along every direction.
+    stats = vectors.select(*[_dot(F.col(features), d).alias(f"_p{i}") for i, d in enumerate(directions)]).agg(
+        *[agg for i in range(len(directions)) for agg in (F.min(f"_p{i}"), F.max(f"_p{i}"))], F.count(F.lit(1))
+    ).first()
     parts = []
-    for direction in directions:
+    for i, direction in enumerate(directions):
         projected = vectors.select(label, features, _dot(F.col(features), direction).alias("_p"))
-        bounds = projected.agg(F.min("_p"), F.max("_p"), F.count(F.lit(1))).first()
+        bounds = (stats[2 * i], stats[2 * i + 1], stats[-1])
         span = max(float(bounds[1]) - float(bounds[0]), 1e-9)
         cells = max(1, int(bounds[2]) // 50_000)
         coarse = F.floor((F.col("_p") - F.lit(float(bounds[0]))) / F.lit(span / cells)).cast("long")
