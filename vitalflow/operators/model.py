@@ -1,6 +1,6 @@
 """Model input, random-forest training, scoring and persistence with MLlib.
 
-The saved model is a ``PipelineModel`` that carries its own input contract: a first
+The saved model is a ``PipelineModel`` that carries its own input specification: a first
 stage fills gaps (age indicators and gender with 0, measures with their healthy
 defaults) and orders the 17 inputs as in training, then the assembler and the forest.
 Scoring therefore needs no settings beyond the model path, and batch and streaming

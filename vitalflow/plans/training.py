@@ -1,5 +1,5 @@
 """The training job: training table -> features -> exact stratified split -> SMOTE ->
-random forest -> hold-out evaluation, with the model saved with its input contract.
+random forest -> hold-out evaluation, with the model saved with its input specification.
 
 Run as a job::
 
