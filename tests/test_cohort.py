@@ -133,3 +133,10 @@ def test_flagship_plan_reads_observations_once_without_python(spark, small_dir):
     plan = P.prepare_training_table_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("observations.parquet") == 1
+
+
+def test_observation_summary_aggregates_before_its_shuffle(spark, small_dir):
+    """Each task reduces its observation rows to one per patient before the shuffle, so a
+    patient owning a large share of the rows never arrives whole at one task."""
+    plan = P.prepare_training_table_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "partial_max" in plan

@@ -55,7 +55,9 @@ def mark_first_in_hash_order(
     The result depends only on the seed and the ids, not on partitioning or row order.
     """
     h = seeded_hash(seed, F.col(id_col))
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
+    # The keyed rows feed the bucket counts and both halves of the result; a checkpoint
+    # computes the input once and cuts its lineage.
+    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)).checkpoint()
     counts = keyed.groupBy(group_col, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
