@@ -35,6 +35,8 @@ JOBS = {
     "training_age_features": TR.training_age_features_job,
     "cohort_band_profile": TR.cohort_band_profile_job,
     "split_label_distribution": TR.split_label_distribution_job,
+    "exam_pivot": P.exam_pivot_job,
+    "latest_exam_snapshot": P.latest_exam_snapshot_job,
 }
 
 

@@ -113,7 +113,8 @@ from tests.oracle import assert_same_rows, duck
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "vitalflow", "plans", "sql")
 
 
-@pytest.mark.parametrize("name", ["age_at_scoring", "scoring_age_bands", "calendar_age", "validate_feed_records"])
+@pytest.mark.parametrize("name", ["age_at_scoring", "scoring_age_bands", "calendar_age", "validate_feed_records",
+                                  "feed_field_quality"])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_feed_queries_match_reference_sql(spark, small_dir, odd_dir, name, which):
     folder = small_dir if which == "small" else odd_dir
