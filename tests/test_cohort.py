@@ -37,6 +37,8 @@ JOBS = {
     "split_label_distribution": TR.split_label_distribution_job,
     "exam_pivot": P.exam_pivot_job,
     "latest_exam_snapshot": P.latest_exam_snapshot_job,
+    "assemble_training_features": TR.assemble_training_features_job,
+    "mask_training_features": TR.mask_training_features_job,
 }
 
 

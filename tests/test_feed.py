@@ -114,7 +114,8 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "vitalflow", "plans", "s
 
 
 @pytest.mark.parametrize("name", ["age_at_scoring", "scoring_age_bands", "calendar_age", "validate_feed_records",
-                                  "feed_field_quality"])
+                                  "feed_field_quality", "decode_feed_json", "cast_silver_types", "silver_table",
+                                  "scoring_features"])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_feed_queries_match_reference_sql(spark, small_dir, odd_dir, name, which):
     folder = small_dir if which == "small" else odd_dir
