@@ -39,6 +39,7 @@ JOBS = {
     "latest_exam_snapshot": P.latest_exam_snapshot_job,
     "assemble_training_features": TR.assemble_training_features_job,
     "mask_training_features": TR.mask_training_features_job,
+    "resampled_label_distribution": TR.resampled_label_distribution_job,
 }
 
 
