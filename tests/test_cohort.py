@@ -85,7 +85,10 @@ def _cohort_case(spark):
     conditions = spark.createDataFrame(
         [("p1",), ("p1",), ("p2",), ("p3",), ("p5",)], "PATIENT string"
     )
-    ts = lambda y, m, dd: dt.datetime(y, m, dd, 10, 0, 0)
+
+    def ts(y, m, dd):
+        return dt.datetime(y, m, dd, 10, 0, 0)
+
     rows = [
         ("p1", ts(2020, 1, 1), "Creatinine", "3", "numeric", 1),
         ("p1", ts(2021, 1, 1), "Body Mass Index", "30", "numeric", 2),

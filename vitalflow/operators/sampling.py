@@ -258,7 +258,10 @@ def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, dire
     ).checkpoint()
     typical = radius.agg(F.percentile_approx("_r", 0.5)).first()[0] or spread
     width = max(float(typical), spread / 1_000_000.0, 1e-9)
-    bucket = lambda c: F.floor(c / F.lit(width)).cast("long")
+
+    def bucket(c: Column) -> Column:
+        return F.floor(c / F.lit(width)).cast("long")
+
     probe_side = radius.withColumn(
         "_bk", F.explode(F.sequence(bucket(F.col("_pp") - F.col("_r")), bucket(F.col("_pp") + F.col("_r"))))
     )

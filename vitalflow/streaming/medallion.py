@@ -88,11 +88,9 @@ def start_layer(spark: SparkSession, layer: str, layout: Layout, source: DataFra
                         fmt=serving_format, options=serving_options, trigger=trigger)
 
 
-def _ensure_layer_tables(spark: SparkSession, layout: Layout) -> None:
+def ensure_layer_tables(spark: SparkSession, layout: Layout) -> None:
     """Create empty layer tables so downstream file streams can start before data arrives."""
-    from py4j.protocol import Py4JJavaError  # noqa: F401
-
-    for layer, schema in (("bronze", BRONZE_SCHEMA), ("silver", SILVER_SCHEMA), ("gold", GOLD_SCHEMA)):
+    for layer in ("bronze", "silver", "gold"):
         path = layout.table(layer)
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -107,7 +105,7 @@ def run_medallion(spark: SparkSession, source: DataFrame, model_path: str, root:
     in order and stops (a bounded run); otherwise all four run continuously until stopped."""
     layout = Layout(root)
     model = MD.load_model(model_path, spark)
-    _ensure_layer_tables(spark, layout)
+    ensure_layer_tables(spark, layout)
     if available_now:
         for layer in LAYERS:
             query = start_layer(spark, layer, layout, source, model, as_of, {"availableNow": True},
