@@ -187,8 +187,9 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
     from pyspark.ml.feature import PCA
     from pyspark.ml.functions import array_to_vector
 
-    dims = vectors.select(F.size(features)).first()[0]
-    if vectors.limit(2).count() < 2:
+    sizes = vectors.select(F.size(features)).limit(2).collect()
+    dims = sizes[0][0]
+    if len(sizes) < 2:
         return [[1.0] + [0.0] * (dims - 1)]
     leading = max(1, min(3, dims, count))
     pca = PCA(k=leading, inputCol="_v", outputCol="_pc").fit(vectors.select(array_to_vector(F.col(features)).alias("_v")))
@@ -202,10 +203,10 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
 
 
 def _projection_pairs(vectors: DataFrame, label: str, features: str, directions: list[list[float]],
-                      window: int) -> DataFrame:
+                      window: int) -> tuple[DataFrame, tuple[float, float]]:
     """(label, _pf, features) pairs of vectors within ``window`` positions of each other
-    along any of the directions, within the class. Coarse projection ranges keep every
-    ordering partition bounded."""
+    along any of the directions, within the class, and the projection range along the
+    first direction. Coarse projection ranges keep every ordering partition bounded."""
     # One pass for the range and count along every direction.
     stats = vectors.select(*[_dot(F.col(features), d).alias(f"_p{i}") for i, d in enumerate(directions)]).agg(
         *[agg for i in range(len(directions)) for agg in (F.min(f"_p{i}"), F.max(f"_p{i}"))], F.count(F.lit(1))
@@ -227,7 +228,7 @@ def _projection_pairs(vectors: DataFrame, label: str, features: str, directions:
     pairs = parts[0]
     for part in parts[1:]:
         pairs = pairs.unionByName(part)
-    return pairs.distinct()
+    return pairs.distinct(), (float(stats[0]), float(stats[1]))
 
 
 def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label: str, features: str) -> DataFrame:
@@ -237,7 +238,7 @@ def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label
 
 
 def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, direction: list[float],
-                   label: str, features: str) -> DataFrame:
+                   label: str, features: str, projection_range: tuple[float, float]) -> DataFrame:
     """Exact neighbour entries from a radius bound per probe.
 
     The distance of a probe's ``need``-th candidate (or, with too few candidates, the
@@ -247,8 +248,7 @@ def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, dire
     spans, sees every true neighbour.
     """
     projected = vectors.select(label, features, "ids", _dot(F.col(features), direction).alias("_p"))
-    stats = projected.agg(F.min("_p"), F.max("_p")).first()
-    spread = max(float(stats[1]) - float(stats[0]), 1e-9)
+    spread = max(projection_range[1] - projection_range[0], 1e-9)
     bound = first.groupBy(label, "_pf").agg(F.max("rank").alias("_got"), F.max("dist").alias("_r"))
     radius = (
         probes.select(label, F.col(features).alias("_pf"), "need")
@@ -279,7 +279,7 @@ def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features
     """Approximate entries: projection candidates of every vector, refined ``rounds`` times
     with the candidates of its candidates (at most k * k more per vector each round)."""
     all_probes = vectors.select(label, features, F.col("k_total").alias("need"))
-    pairs = _projection_pairs(vectors, label, features, directions, window).checkpoint()
+    pairs = _projection_pairs(vectors, label, features, directions, window)[0].checkpoint()
     for _ in range(rounds):
         lists = _candidate_entries(_with_vectors(pairs, all_probes, vectors, label, features), label, features)
         hop = lists.select(label, "_pf", F.col("nf").alias("_mid")).distinct()
@@ -335,9 +335,9 @@ def smote(
                               F.col(features).alias("nf")).limit(0)
     elif search.exact:
         directions = _directions(vectors, features, search.projection_count(), seed)
-        pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
+        pairs, principal_range = _projection_pairs(vectors, label, features, directions, search.side_window())
         first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
-        found = _exact_entries(vectors, probes, first, directions[0], label, features)
+        found = _exact_entries(vectors, probes, first, directions[0], label, features, principal_range)
     else:
         directions = _directions(vectors, features, search.projection_count(), seed)
         found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
