@@ -122,3 +122,11 @@ def test_feed_queries_match_reference_sql(spark, small_dir, odd_dir, name, which
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         sql = f.read()
     assert_same_rows(getattr(SC, f"{name}_job")(spark, folder), duck(folder), sql)
+
+
+def test_conform_schema_from_json(spark):
+    schema_json = '{"type": "struct", "fields": [{"name": "a", "type": "integer", "nullable": true, "metadata": {}}, ' \
+                  '{"name": "b", "type": "double", "nullable": true, "metadata": {}}]}'
+    df = spark.createDataFrame([("7", "x", "extra")], "a string, c string, d string")
+    row = FD.conform_schema(df, schema_json).first()
+    assert tuple(row) == (7, None) and row.__fields__ == ["a", "b"]

@@ -62,10 +62,29 @@ def add_age_bands(typed: DataFrame, as_of: Column, indicator_names: Sequence[str
     return with_age.select("*", *indicator_columns(F.col("age_group"), indicator_names))
 
 
+def conform_schema(df: DataFrame, schema, keep: Sequence[str] = ()) -> DataFrame:
+    """Shape rows to a schema given as a ``StructType``, its JSON text or its dict form:
+    the declared columns in order, each read as its declared type (a value that does not
+    read becomes null), absent columns as nulls. ``keep`` columns stay in front."""
+    import json
+
+    from pyspark.sql.types import StructType
+
+    if isinstance(schema, str):
+        schema = StructType.fromJson(json.loads(schema))
+    elif isinstance(schema, dict):
+        schema = StructType.fromJson(schema)
+    present = set(df.columns)
+    cols = [
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*keep, *cols)
+
+
 def silver_table(bronze: DataFrame, as_of: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Bronze -> the 22-column silver record (plus any ``keep`` columns in front)."""
-    silver = add_age_bands(cast_silver(bronze, keep), as_of)
-    return silver.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+    return conform_schema(add_age_bands(cast_silver(bronze, keep), as_of), SILVER_SCHEMA, keep)
 
 
 def validate_records(typed: DataFrame, as_of: Column, max_age: int = MAX_AGE) -> DataFrame:

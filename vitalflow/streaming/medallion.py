@@ -24,7 +24,6 @@ import argparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalflow.operators import feed as FD
@@ -60,8 +59,7 @@ def silver_stream(bronze: DataFrame, as_of) -> DataFrame:
 
 
 def gold_stream(silver: DataFrame, model) -> DataFrame:
-    scored = MD.predict(model, silver)
-    return scored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD_SCHEMA.fields])
+    return FD.conform_schema(MD.predict(model, silver), GOLD_SCHEMA)
 
 
 def _layer_input(spark: SparkSession, layout: Layout, layer: str, schema, max_files: int | None) -> DataFrame:
