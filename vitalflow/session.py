@@ -10,7 +10,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +38,28 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. When it is unset on a local session, a fresh
-    temporary folder is created and registered; on a cluster an unset value is an error,
-    since a machine-local folder is not visible to executors.
+    temporary folder becomes the session's checkpoint folder; on a cluster an unset value
+    is an error, since a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if root and not current:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or current
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="vitalflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     log.warning("spark.checkpoint.dir was unset; using local folder %s", root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
