@@ -104,13 +104,19 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
 
 
 def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
-    """Which lines lie between a surge of the window sum over ``surge`` and the next dive
-    to zero."""
-    keep, inside = [], False
-    for i, length in enumerate(lengths):
+    """Which lines lie in a stretch where the window sum, between two dives to zero,
+    surges over ``surge``."""
+    keep = [False] * len(lengths)
+    start, highest = None, 0
+    for i in range(len(lengths) + 1):
         ahead = sum(lengths[i : i + WINDOW])
-        inside = ahead > 0 if inside else length > 0 and ahead > surge
-        keep.append(inside)
+        if start is None and ahead and lengths[i]:
+            start, highest = i, 0
+        if start is not None:
+            highest = max(highest, ahead)
+            if not ahead:
+                keep[start:i] = [highest > surge] * (i - start)
+                start = None
     return keep
 
 

@@ -87,10 +87,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = SEED) -> DataFrame
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; every row gets a place of
     its own, repeated rows too, and other columns return as they are. Pass narrow rows:
-    they are checkpointed and dealt out by length. Offsets leave no gap.
+    they are checkpointed and dealt out by length. Offsets leave no gap. Columns that are
+    already called sequence_id or offset are replaced.
     """
-    columns = pieces.columns
-    kept = checkpointed(pieces.withColumn("_order", F.xxhash64(F.lit(seed), *columns)))
+    row = F.struct(*[c for c in pieces.columns if c not in ("sequence_id", "offset")])
+    kept = checkpointed(pieces.select(row.alias("row"), "length", F.xxhash64(F.lit(seed), row).alias("order")))
     # One row per length at most, so this and the plan are bounded by the capacity.
     histogram = kept.groupBy("length").count().collect()
     counts = np.zeros(capacity + 1, np.int64)
@@ -106,9 +107,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = SEED) -> DataFrame
             offset += length * each
         sequences += bins.count
     layout = kept.sparkSession.createDataFrame(places, "of_length long, first long, until long, each long, first_sequence long, base long")
-    ranked = number_rows(kept, ["length"], hash_bucket(F.col("_order"), bucket_count(int(counts.sum()))), ["_order", *columns], "rank")
+    ranked = number_rows(kept, ["length"], hash_bucket(F.col("order"), bucket_count(int(counts.sum()))), ["order", "row"], "rank")
     here = (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("until"))
     nth = F.col("rank") - F.col("first")
     return ranked.join(F.broadcast(layout), here).select(
-        *columns, (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
+        "row.*", (F.col("first_sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
         (F.col("base") + nth % F.col("each") * F.col("length")).alias("offset"))

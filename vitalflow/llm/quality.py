@@ -31,6 +31,7 @@ REMEMBERED_WORDS = 400_000
 SEED = 5
 
 LABELLED_DOCUMENTS = 20_000
+FEATURES = 2 * DIMENSIONS + 2
 HIDDEN = 32
 EPOCHS = 40
 BATCH = 128
@@ -111,7 +112,7 @@ def pool(forms: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """A document's features: its mean word vector, the mean product of neighbouring word
     vectors, the length and the share of different forms. No words give zeros."""
     n = len(forms)
-    out = np.zeros(2 * DIMENSIONS + 2, np.float32)
+    out = np.zeros(FEATURES, np.float32)
     if not n:
         return out
     for start in range(0, n, WORDS_PER_STEP):
@@ -197,7 +198,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key:
 
     # Bounded by ``most_labelled`` rows of a fixed number of features.
     rows = labelled_sample(docs, labels, label, most_labelled, key, text).select(features("text").alias("x"), "label").toPandas()
-    x = np.array(rows["x"].tolist(), np.float64).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), np.float64).reshape(-1, FEATURES)
     order = np.lexsort(x.T) if len(x) else np.zeros(0, int)
     return model.fit(x[order], rows["label"].to_numpy(np.float64)[order])
 
@@ -209,6 +210,6 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         forms = WordForms()
         for texts in batches:
-            yield pd.Series(model.probability(np.array([pool(forms.of(t), model.vectors) for t in texts], np.float64).reshape(len(texts), -1)))
+            yield pd.Series(model.probability(np.array([pool(forms.of(t), model.vectors) for t in texts], np.float64).reshape(-1, FEATURES)))
 
     return score(text)

@@ -22,19 +22,18 @@ def interleave_into_shards(rows: DataFrame, shards: int, key: str = "doc_id", so
     Row counts of any two shards differ by at most one, and so do the shares of every
     source up to rounding. Pass narrow rows: a key, a source and what is to be returned;
     they are checkpointed once and dealt out twice. Rows that repeat a key, or have none,
-    are ordered by their other columns; a null source is a source of its own. The columns
-    source_rank, source_rows and place are reserved.
+    are ordered by their other columns; a null source is a source of its own. Columns
+    that are already called shard or slot are replaced.
     """
-    others = [F.col(c) for c in rows.columns if c not in (key, source)]
-    kept = checkpointed(rows.withColumn("_order", F.xxhash64(F.lit(seed), F.col(key), *others)))
+    row = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")])
+    kept = checkpointed(rows.select(row.alias("row"), F.col(source).alias("source"), F.xxhash64(F.lit(seed), F.col(key), row).alias("order")))
     total = kept.count()
     buckets = bucket_count(total)
-    order = [F.col("_order"), F.col(key), *others]
-    ranked = number_rows(kept, [source], hash_bucket(F.col("_order"), buckets), order, "source_rank")
-    sizes = kept.groupBy(F.col(source).alias("_of")).agg(F.count(F.lit(1)).alias("source_rows"))
-    spread = checkpointed(ranked.join(sizes, F.col(source).eqNullSafe(F.col("_of"))).drop("_of"))
-    fraction = (2 * F.col("source_rank") + 1) / (2 * F.col("source_rows"))
-    placed = number_rows(spread, [], fraction * buckets, [fraction, *order], "place")
+    ranked = number_rows(kept, ["source"], hash_bucket(F.col("order"), buckets), [F.col("order"), F.col("row")], "rank")
+    sizes = kept.groupBy(F.col("source").alias("of")).agg(F.count(F.lit(1)).alias("source_rows"))
+    spread = checkpointed(ranked.join(sizes, F.col("source").eqNullSafe(F.col("of"))).select(
+        "row", "order", ((2 * F.col("rank") + 1) / (2 * F.col("source_rows"))).alias("fraction")))
+    placed = number_rows(spread, [], F.col("fraction") * buckets, [F.col("fraction"), F.col("order"), F.col("row")], "place")
     shard = F.floor(F.col("place") * shards / F.lit(max(total, 1)))
     first = F.ceil(shard * max(total, 1) / F.lit(shards))
-    return placed.select(*rows.columns, shard.cast("int").alias("shard"), (F.col("place") - first).alias("slot"))
+    return placed.select("row.*", shard.cast("int").alias("shard"), (F.col("place") - first).alias("slot"))
