@@ -118,3 +118,47 @@ def test_training_job_report(spark, small_dir):
     counts = {r["label"]: r["count"] for r in run.balanced.groupBy("label").count().collect()}
     assert len(set(counts.values())) == 1
     assert 0.0 <= report["accuracy"]["precision"] <= 1.0
+
+
+def test_feed_in_several_files_streams_whole_and_restarts_part_way(spark, small_dir):
+    """A folder of part files is streamed file by file; a run stopped after the first file
+    goes on where it stopped."""
+    from vitalflow.sources.tables import read_table
+    from vitalflow.streaming.medallion import LAYERS
+
+    root = new_work_dir(spark, "folder-feed")
+    folder = f"{root}/feed_messages.parquet"
+    messages = read_table(spark, small_dir, "feed_messages")
+    total = messages.count()
+    messages.repartition(5, "offset").write.parquet(folder)
+    first = f"{root}/first"
+    query = (FD.decode_json(stream_source(spark, "parquet", folder, {"maxFilesPerTrigger": 1})).writeStream.format("parquet")
+             .option("checkpointLocation", f"{Layout(first).checkpoint('bronze')}").start(Layout(first).table("bronze")))
+    while not query.lastProgress:
+        query.awaitTermination(0.1)
+    query.stop()
+    assert 0 < read_layer(spark, Layout(first), "bronze").count() <= total
+    layout = run_medallion(spark, stream_source(spark, "parquet", folder), None, first, dt.date(2024, 2, 1), layers=LAYERS[:2])
+    assert Counter(read_layer(spark, layout, "silver").collect()) == Counter(SC.silver_table_job(spark, small_dir, dt.date(2024, 2, 1)).collect())
+
+
+def test_warehouse_target_replaces_a_retried_batch(spark):
+    """``replace_batch`` gets the rows with their batch id, so a retry replaces them."""
+    from vitalflow.sources.sinks import serving_sink
+
+    root, table = new_work_dir(spark, "warehouse"), {}
+    spark.range(4).write.parquet(f"{root}/input")
+    for attempt in ("a", "b"):
+        stream = spark.readStream.schema("id long").parquet(f"{root}/input")
+        serving_sink(stream, "", f"{root}/{attempt}", fmt="warehouse", trigger={"availableNow": True},
+                     replace_batch=lambda rows, batch: table.__setitem__(batch, rows.collect())).awaitTermination()
+    assert [len(rows) for rows in table.values()] == [4] and all(r["batch_id"] == 0 for r in table[0])
+
+
+def test_forest_ignores_the_shuffle_setting(spark, learnable):
+    before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        models.append(MD.fit_forest(MD.array_to_inputs(learnable), "label", 42, num_trees=3, max_depth=4).stages[-1].toDebugString.split("\n", 1)[1])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert models[0] == models[1]

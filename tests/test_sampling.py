@@ -111,3 +111,18 @@ def test_smote_leaves_balanced_input_alone(spark):
     rows = [("a", 1.0, [1.0]), ("b", 0.0, [2.0])]
     df = spark.createDataFrame(rows, "Id string, label double, features array<double>")
     assert SM.smote(df, "Id", "label", "features").where("synthetic").count() == 0
+
+
+@pytest.mark.parametrize("exact", [True, False])
+@pytest.mark.parametrize("small", [
+    [[13.4, 84.7, 76.4, 25.5], [49.5, 44.9, 65.2, 78.9]],
+    [[float(i), 2.0 * i, 3.0 * i, 0.0] for i in range(9)],
+    [[float(i % 5), float(i // 5), 1.0, 1.0] for i in range(20)] + [[1e7, 0.0, 0.0, 0.0]],
+    [[1.0, 1.0, 1.0, 1.0]],
+])
+def test_smote_always_balances(spark, small, exact):
+    """Two rows, rows on one line, a far outlier and a single row; all made up."""
+    rows = [(f"a{i}", 0.0, [float(i), 1.0, 2.0, 3.0]) for i in range(40)] + [(f"b{i}", 1.0, f) for i, f in enumerate(small)]
+    train = spark.createDataFrame(rows, "Id string, label double, features array<double>")
+    out = SM.smote(train, search=SM.NeighbourSearch(exact=exact))
+    assert {r["label"]: r["count"] for r in out.groupBy("label").count().collect()} == {0.0: 40, 1.0: 40}

@@ -30,3 +30,18 @@ def test_silver_plan_has_no_shuffle_or_python(spark, small_dir):
     plan = SC.silver_table_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
+
+
+def test_csv_keeps_spaces_line_breaks_and_utc_in_any_zone(spark):
+    """Made-up values with spaces, quotes and a line break, written in New York time."""
+    rows = [(1, " padded "), (2, 'say "hi", twice'), (3, "two\nlines"), (4, "plain")]
+    df = spark.createDataFrame(rows, "id int, text string").selectExpr("*", "timestamp_seconds(1700000000) as at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        folder = new_work_dir(spark, "csv-zone")
+        csv_sink(df, folder)
+        assert "2023-11-14T22:13:20.000000Z" in spark.read.text(folder).where("value like '%plain%'").first()[0]
+        assert sorted(r[:2] for r in csv_scan(spark, folder, df.schema).collect()) == rows
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -29,5 +29,5 @@ def parse_date(text: Column) -> Column:
 
 
 def wall_clock_utc(ts: Column) -> Column:
-    """A zoned timestamp -> its wall-clock time in the session zone (UTC), without zone."""
-    return ts.cast("timestamp_ntz")
+    """A zoned timestamp -> its wall-clock time in UTC, without zone, in any session zone."""
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))

@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitalflow.spec import FEATURE_NAMES, Measure
 
-# The measures table describes the fixed model schema; it is a handful of rows.
-MAX_MEASURE_ROWS = 64
-
 
 def load_measures(measures: DataFrame) -> tuple[Measure, ...]:
-    """Read the measures table (bounded, ordered by measure_id) into specs.
+    """Read the model's measures (by feature name, ordered by measure_id) into specs.
 
     The feature names must be the model's ten names in order, since the layer schemas
     and the model's input order are built from them.
     """
-    rows = measures.orderBy("measure_id").limit(MAX_MEASURE_ROWS + 1).collect()
-    if len(rows) > MAX_MEASURE_ROWS:
-        raise ValueError(f"measures table has more than {MAX_MEASURE_ROWS} rows")
+    rows = measures.where(F.col("feature_name").isin(*FEATURE_NAMES)).distinct().orderBy("measure_id").collect()
     specs = tuple(
         Measure(r["measure_id"], r["description"], r["feature_name"], r["serving_alias"],
                 r["silver_type"], r["unit"], float(r["default_value"]))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.functions import band_bounded, feed_gender_from_training, indicator_columns
+from vitalflow.operators.ranks import number_in_order
 from vitalflow.spec import LAYER_INDICATORS, MEASURES, PLAIN_INDICATORS, Measure
 
 PREDICTION = "prediction"
@@ -29,6 +30,8 @@ _RAW, _PROB, _PRED = "_model_raw", "_model_probability", "_model_prediction"
 # per split, bootstrap samples, grown as deep as MLlib allows.
 NUM_TREES = 100
 MAX_DEPTH = 30
+# Partitions of the training rows; a large cluster passes a multiple of its cores.
+FOREST_PARTITIONS = 16
 
 
 def model_input_columns(measures: Sequence[Measure] = MEASURES) -> list[str]:
@@ -80,21 +83,18 @@ def fit_forest(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     measures: Sequence[Measure] = MEASURES,
-    partitions: int | None = None,
+    partitions: int = FOREST_PARTITIONS,
 ) -> PipelineModel:
     """Fit the forest on rows holding the named model inputs and a numeric label.
 
-    Rows are hash-partitioned by their content and sorted within partitions first, so
-    the forest's per-partition bootstrap draws, and hence the model, depend only on the
-    data and the seed.
+    Rows are numbered in sort order and dealt out in turn to ``partitions`` partitions,
+    so equal rows spread over all of them. The forest's per-partition bootstrap draws, and
+    hence the model, depend only on the data, the seed and ``partitions``.
     """
     names = model_input_columns(measures)
-    spark = rows.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    ordered_cols = [label] + names
-    stable = rows.repartition(n_parts, *[F.col(_quoted(c)) for c in ordered_cols]).sortWithinPartitions(
-        *[F.col(_quoted(c)) for c in ordered_cols]
-    )
+    inputs = [_quoted(c) for c in [label, *names]]
+    numbered = number_in_order(rows.select(*inputs), inputs, "_number")
+    stable = numbered.repartitionById(partitions, (F.col("_number") % partitions).cast("int")).sortWithinPartitions("_number")
     forest = RandomForestClassifier(
         featuresCol=_VECTOR,
         labelCol=label,

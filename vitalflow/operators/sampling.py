@@ -6,19 +6,17 @@ bucket); those few counts give each bucket its offset within the class, rows of
 wholly inside or outside the quota are decided at once, and only the one bucket per
 class that straddles the cut is ranked.
 
-SMOTE needs each minority row's nearest same-class neighbours. Identical vectors (the
-default fill makes many) are first collapsed, with their multiplicity and their few
-smallest ids, so a hot vector never becomes a hot key. Exact neighbours of the distinct
-vectors come from a band join along the data's principal projection: only vectors
-whose projections lie within the current width are paired, and vectors whose k-th
-candidate lies beyond that width go to another round with the width doubled. The
-approximate variant instead ranks vectors along several random projections and takes
-the neighbours in that order as candidates, in one pass.
+SMOTE needs nearest same-class neighbours of the rows that synthetic rows start from.
+Those rows are drawn first, so only their neighbours are searched. Identical vectors (the
+default fill makes many) are collapsed, with their multiplicity and their few smallest
+ids. Candidates beside a vector along a few projections give a radius that holds its true
+neighbours; a band join along the principal projection then pairs it with the vectors
+inside that radius. The approximate variant instead refines the candidates with the
+candidates' own candidates.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -26,7 +24,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from vitalflow.operators.ranks import number_in_order
+from vitalflow.session import checkpointed
 
 HASH_BUCKET_BITS = 12
 ID_SALTS = 64
@@ -57,7 +56,7 @@ def mark_first_in_hash_order(
     h = seeded_hash(seed, F.col(id_col))
     # The keyed rows feed the bucket counts and both halves of the result; a checkpoint
     # computes the input once and cuts its lineage.
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)).checkpoint()
+    keyed = checkpointed(rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)))
     counts = keyed.groupBy(group_col, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -203,32 +202,20 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
 
 
 def _projection_pairs(vectors: DataFrame, label: str, features: str, directions: list[list[float]],
-                      window: int) -> tuple[DataFrame, tuple[float, float]]:
+                      window: int) -> DataFrame:
     """(label, _pf, features) pairs of vectors within ``window`` positions of each other
-    along any of the directions, within the class, and the projection range along the
-    first direction. Coarse projection ranges keep every ordering partition bounded."""
-    # One pass for the range and count along every direction.
-    stats = vectors.select(*[_dot(F.col(features), d).alias(f"_p{i}") for i, d in enumerate(directions)]).agg(
-        *[agg for i in range(len(directions)) for agg in (F.min(f"_p{i}"), F.max(f"_p{i}"))], F.count(F.lit(1))
-    ).first()
+    along any of the directions, within the class."""
     parts = []
-    for i, direction in enumerate(directions):
+    offsets = F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])
+    for direction in directions:
         projected = vectors.select(label, features, _dot(F.col(features), direction).alias("_p"))
-        bounds = (stats[2 * i], stats[2 * i + 1], stats[-1])
-        span = max(float(bounds[1]) - float(bounds[0]), 1e-9)
-        cells = max(1, int(bounds[2]) // 50_000)
-        coarse = F.floor((F.col("_p") - F.lit(float(bounds[0]))) / F.lit(span / cells)).cast("long")
-        order = Window.partitionBy(label, "_cell").orderBy("_p", features)
-        ranked = projected.withColumn("_cell", coarse).withColumn("_pos", F.row_number().over(order))
-        offsets = F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])
-        near = ranked.select(label, "_cell", F.col(features).alias("_pf"), "_pos", F.explode(offsets).alias("_o"))
-        near = near.select(label, "_cell", "_pf", (F.col("_pos") + F.col("_o")).alias("_pos"))
-        parts.append(near.join(ranked.select(label, "_cell", "_pos", features), [label, "_cell", "_pos"], "inner")
-                     .select(label, "_pf", features))
+        ranked = checkpointed(number_in_order(projected, [label, "_p", features], "_pos").drop("_p"))
+        near = ranked.select(label, F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
+        parts.append(near.join(ranked, [label, "_pos"], "inner").select(label, "_pf", features))
     pairs = parts[0]
     for part in parts[1:]:
         pairs = pairs.unionByName(part)
-    return pairs.distinct(), (float(stats[0]), float(stats[1]))
+    return pairs.distinct()
 
 
 def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label: str, features: str) -> DataFrame:
@@ -237,27 +224,33 @@ def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label
     return with_need.join(vectors.select(label, features, "ids"), [label, features], "inner")
 
 
+# Distances and projections are rounded differently; comparisons allow for this share.
+ROUNDING = 1e-9
+
+
 def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, direction: list[float],
-                   label: str, features: str, projection_range: tuple[float, float]) -> DataFrame:
+                   label: str, features: str) -> DataFrame:
     """Exact neighbour entries from a radius bound per probe.
 
-    The distance of a probe's ``need``-th candidate (or, with too few candidates, the
-    whole projection range) bounds its true ``need``-th neighbour distance r. Every
-    vector within distance r has its principal projection within r of the probe's, so a
-    band join over projection buckets, each probe reaching only the buckets its own r
+    The distance of a probe's ``need``-th candidate bounds its true ``need``-th neighbour
+    distance r; with too few candidates the diagonal of the box around all vectors does.
+    Every vector within distance r has its principal projection within r of the probe's,
+    so a band join over projection buckets, each probe reaching only the buckets its own r
     spans, sees every true neighbour.
     """
     projected = vectors.select(label, features, "ids", _dot(F.col(features), direction).alias("_p"))
-    spread = max(projection_range[1] - projection_range[0], 1e-9)
+    dims = vectors.select(F.size(features)).first()[0]
+    box = vectors.agg(*[F.max(F.col(features)[i]) - F.min(F.col(features)[i]) for i in range(dims)]).first()
+    diagonal = max(math.sqrt(sum(side * side for side in box)), 1e-9)
     bound = first.groupBy(label, "_pf").agg(F.max("rank").alias("_got"), F.max("dist").alias("_r"))
-    radius = (
+    radius = checkpointed(
         probes.select(label, F.col(features).alias("_pf"), "need")
         .join(bound, [label, "_pf"], "left")
-        .withColumn("_r", F.when(F.col("_got") == F.col("need"), F.col("_r")).otherwise(F.lit(spread)))
+        .withColumn("_r", F.when(F.col("_got") == F.col("need"), F.col("_r")).otherwise(F.lit(diagonal)) + F.lit(ROUNDING * diagonal))
         .join(projected.select(label, F.col(features).alias("_pf"), F.col("_p").alias("_pp")), [label, "_pf"], "inner")
-    ).checkpoint()
-    typical = radius.agg(F.percentile_approx("_r", 0.5)).first()[0] or spread
-    width = max(float(typical), spread / 1_000_000.0, 1e-9)
+    )
+    typical = radius.agg(F.percentile_approx("_r", 0.5)).first()[0] or diagonal
+    width = max(float(typical), diagonal / 1_000_000.0, 1e-9)
 
     def bucket(c: Column) -> Column:
         return F.floor(c / F.lit(width)).cast("long")
@@ -279,15 +272,15 @@ def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features
     """Approximate entries: projection candidates of every vector, refined ``rounds`` times
     with the candidates of its candidates (at most k * k more per vector each round)."""
     all_probes = vectors.select(label, features, F.col("k_total").alias("need"))
-    pairs = _projection_pairs(vectors, label, features, directions, window)[0].checkpoint()
+    pairs = checkpointed(_projection_pairs(vectors, label, features, directions, window))
     for _ in range(rounds):
         lists = _candidate_entries(_with_vectors(pairs, all_probes, vectors, label, features), label, features)
         hop = lists.select(label, "_pf", F.col("nf").alias("_mid")).distinct()
         second = lists.select(label, F.col("_pf").alias("_mid"), F.col("nf").alias(features)).distinct()
         via = hop.join(second, [label, "_mid"], "inner").select(label, "_pf", features)
-        pairs = lists.select(label, "_pf", F.col("nf").alias(features)).unionByName(
+        pairs = checkpointed(lists.select(label, "_pf", F.col("nf").alias(features)).unionByName(
             via.where(F.col(features) != F.col("_pf"))
-        ).distinct().checkpoint()
+        ).distinct())
     return _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
 
 
@@ -311,41 +304,19 @@ def smote(
     """
     search = search or NeighbourSearch()
     # The input and the collapsed vectors feed several branches below; checkpointing them
-    # (to the shared checkpoint folder) keeps each branch's plan from repeating the
+    # keeps each branch's plan from repeating the
     # whole upstream lineage.
-    rows = train.select(id_col, label, features).checkpoint()
+    rows = checkpointed(train.select(id_col, label, features))
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("m"))
     plan = counts.withColumn("_max", F.max("m").over(Window.partitionBy()))
     plan = plan.select(label, "m", (F.col("_max") - F.col("m")).alias("deficit")).where(F.col("deficit") > 0)
-    plan = plan.withColumn("k_total", F.least(F.lit(k), F.col("m") - 1)).cache()
+    plan = checkpointed(plan.withColumn("k_total", F.least(F.lit(k), F.col("m") - 1)))
     originals = rows.withColumn("synthetic", F.lit(False))
     if plan.isEmpty():
-        plan.unpersist()
         return originals
 
     minority = rows.join(plan.select(label), label, "left_semi")
-    vectors = distinct_vectors(minority, label, id_col, features, k).join(
-        plan.select(label, "k_total"), label, "inner"
-    ).checkpoint()
-    # Vectors with fewer than k_total + 1 copies need neighbours from other vectors.
-    probes = vectors.withColumn("need", F.col("k_total") - (F.col("c") - 1)).where(F.col("need") > 0)
-    if probes.isEmpty():
-        # Every vector has enough copies of itself (or its class has a single row).
-        found = probes.select(label, F.col(features).alias("_pf"), F.lit(1).alias("rank"),
-                              F.col(features).alias("nf")).limit(0)
-    elif search.exact:
-        directions = _directions(vectors, features, search.projection_count(), seed)
-        pairs, principal_range = _projection_pairs(vectors, label, features, directions, search.side_window())
-        first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
-        found = _exact_entries(vectors, probes, first, directions[0], label, features, principal_range)
-    else:
-        directions = _directions(vectors, features, search.projection_count(), seed)
-        found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
-    # Neighbour list of a vector: its other copies first (distance 0), then the entries.
-    entries = found.join(
-        vectors.select(label, F.col(features).alias("_pf"), (F.col("c") - 1).alias("_self")), [label, "_pf"], "inner"
-    ).select(label, F.col("_pf").alias(features), (F.col("rank") - 1 + F.col("_self")).alias("rank"), F.col("nf").alias("_y"))
-
+    vectors = checkpointed(distinct_vectors(minority, label, id_col, features, k).join(plan.select(label, "k_total"), label, "inner"))
     quota = plan.select(label, (F.col("deficit") % F.col("m")).alias("quota"))
     marked = mark_first_in_hash_order(minority, label, id_col, quota, seed + 1, "_extra")
     copies = marked.join(plan, label, "inner").withColumn(
@@ -353,18 +324,34 @@ def smote(
     ).where(F.col("_n") > 0)
     drawn = copies.select(
         id_col, label, features, "k_total", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j")
-    ).join(
-        vectors.select(label, features, "c"), [label, features], "inner"
-    )
+    ).join(vectors.select(label, features, "c"), [label, features], "inner")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(1)), F.greatest(F.col("k_total"), F.lit(1)))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(2)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-    drawn = drawn.withColumn("rank", pick.cast("long")).withColumn("_u", u)
-    # A pick within the vector's own copies (or a row alone in its class) has y = x, so
-    # only the other picks are joined with the neighbour entries; the hottest vectors never join.
-    own = (F.col("k_total") == 0) | (F.col("rank") < F.col("c") - 1)
-    same = drawn.where(own).withColumn("_y", F.col(features))
-    away = drawn.where(~own).join(entries, [label, features, "rank"], "inner")
-    synthetic = same.unionByName(away.select(*same.columns)).select(
+    # The first picks are the vector's own other copies, for which y = x; ``_away`` counts
+    # from the first neighbour that is another vector.
+    drawn = checkpointed(drawn.withColumn("_away", pick.cast("long") - (F.col("c") - 1)).withColumn("_u", u))
+
+    # Only vectors that a draw leaves are searched.
+    leaving = drawn.where((F.col("k_total") > 0) & (F.col("_away") >= 0)).select(label, features).distinct()
+    probes = checkpointed(vectors.join(leaving, [label, features], "left_semi").withColumn("need", F.col("k_total") - (F.col("c") - 1)))
+    if probes.isEmpty():
+        away = drawn.withColumn("_y", F.col(features))
+    else:
+        directions = _directions(vectors, features, search.projection_count(), seed)
+        if search.exact:
+            pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
+            first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
+            found = _exact_entries(vectors, probes, first, directions[0], label, features)
+        else:
+            found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
+        # At most k entries per vector. Should an approximate search find fewer than
+        # needed, the draw falls on one of those found, so no synthetic row is lost.
+        near = found.groupBy(label, F.col("_pf").alias(features)).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("rank", "nf"))), lambda e: e["nf"]).alias("_near"))
+        chosen = F.get("_near", (F.col("_away") % F.size("_near")).cast("int"))
+        away = drawn.join(near, [label, features], "left").withColumn(
+            "_y", F.when((F.col("k_total") > 0) & (F.col("_away") >= 0), F.coalesce(chosen, F.col(features))).otherwise(F.col(features)))
+    synthetic = away.select(
         F.lit(None).cast("string").alias(id_col),
         label,
         F.zip_with(F.col(features), F.col("_y"), lambda a, b: a + F.col("_u") * (b - a)).alias(features),

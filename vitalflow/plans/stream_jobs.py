@@ -10,7 +10,7 @@ from vitalflow.plans.training import training_run
 from vitalflow.session import new_work_dir
 from vitalflow.sources.feed import stream_source
 from vitalflow.sources.tables import table_path
-from vitalflow.streaming.medallion import Layout, read_layer, run_medallion
+from vitalflow.streaming.medallion import LAYERS, read_layer, run_medallion
 
 
 def medallion_stream_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -26,22 +26,24 @@ def serving_load_stream_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT
     return medallion_stream_job(spark, tables_dir, as_of)
 
 
-def medallion_layers(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> Layout:
-    run = training_run(spark, tables_dir)
+def _layer(spark: SparkSession, tables_dir: str, layers: tuple[str, ...]) -> DataFrame:
+    """The last of the first few layers; a model is fitted only if one of them scores."""
+    model = training_run(spark, tables_dir).model_path if "gold" in layers else None
     source = stream_source(spark, "parquet", table_path(tables_dir, "feed_messages"))
-    return run_medallion(spark, source, run.model_path, new_work_dir(spark, "medallion"), as_of)
+    layout = run_medallion(spark, source, model, new_work_dir(spark, "medallion"), SNAPSHOT_AS_OF, layers=layers)
+    return read_layer(spark, layout, layers[-1])
 
 
 def bronze_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze table a fresh run of the scoring job leaves behind."""
-    return read_layer(spark, medallion_layers(spark, tables_dir), "bronze")
+    return _layer(spark, tables_dir, LAYERS[:1])
 
 
 def silver_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The silver table a fresh run of the scoring job leaves behind."""
-    return read_layer(spark, medallion_layers(spark, tables_dir), "silver")
+    return _layer(spark, tables_dir, LAYERS[:2])
 
 
 def gold_scoring_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold table a fresh run of the scoring job leaves behind."""
-    return read_layer(spark, medallion_layers(spark, tables_dir), "gold")
+    return _layer(spark, tables_dir, LAYERS[:3])

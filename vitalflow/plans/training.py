@@ -25,7 +25,7 @@ from vitalflow.operators import sampling as SM
 from vitalflow.operators.measures import load_measures
 from vitalflow.plans.cohort import prepare_training_table_job
 from vitalflow.plans.settings import NEIGHBOURS, SEED, SNAPSHOT_AS_OF, TEST_FRACTION
-from vitalflow.session import new_work_dir
+from vitalflow.session import checkpointed, new_work_dir
 from vitalflow.sources.tables import read_table
 from vitalflow.spec import PLAIN_INDICATORS
 
@@ -97,18 +97,17 @@ def train_and_evaluate(
 ) -> TrainingRun:
     """The whole training job. ``masked`` reproduces the original mode in which gender and
     every measure are constants; it is off by default."""
-    training = training.checkpoint()
-    features = assemble_training_features(training, masked, measures).checkpoint()
-    split = SM.stratified_split(training.select("Id", "is_ill"), "Id", "is_ill", test_fraction, seed).checkpoint()
+    training = checkpointed(training)
+    features = checkpointed(assemble_training_features(training, masked, measures))
+    split = checkpointed(SM.stratified_split(training.select("Id", "is_ill"), "Id", "is_ill", test_fraction, seed))
     parts = features.join(split.select("Id", "is_test"), "Id", "inner")
     train = parts.where(~F.col("is_test")).drop("is_test")
     test = parts.where(F.col("is_test")).drop("is_test")
-    balanced = SM.smote(train, "Id", "label", "features", k, seed,
-                        SM.NeighbourSearch(exact=exact_neighbours)).checkpoint()
+    balanced = checkpointed(SM.smote(train, "Id", "label", "features", k, seed, SM.NeighbourSearch(exact=exact_neighbours)))
     model = MD.fit_forest(MD.array_to_inputs(balanced), "label", seed)
     MD.save_model(model, model_path)
     scored = MD.predict(model, MD.array_to_inputs(test))
-    predictions = scored.select("Id", F.col("label").cast("int").alias("is_ill"), "prediction").checkpoint()
+    predictions = checkpointed(scored.select("Id", F.col("label").cast("int").alias("is_ill"), "prediction"))
     return TrainingRun(
         training=training,
         features=features,
@@ -125,22 +124,15 @@ def train_and_evaluate(
 
 
 # ---------------------------------------------------------------------------------------
-# Jobs over a folder of tables. A fitted run is kept per session, tables folder and
-# settings, so the reports of one run share one fit.
-
-_RUNS: dict[tuple, TrainingRun] = {}
+# Jobs over a folder of tables. Each fits its own run, on the tables as they are then.
 
 
 def training_run(spark: SparkSession, tables_dir: str, seed: int = SEED, masked: bool = False,
                  as_of=SNAPSHOT_AS_OF) -> TrainingRun:
-    key = (id(spark.sparkContext._jsc), tables_dir, seed, masked, str(as_of))
-    run = _RUNS.get(key)
-    if run is None:
-        measures = load_measures(read_table(spark, tables_dir, "measures"))
-        training = prepare_training_table_job(spark, tables_dir, as_of)
-        run = train_and_evaluate(training, new_work_dir(spark, "model"), seed=seed, masked=masked, measures=measures)
-        _RUNS[key] = run
-    return run
+    """Prepare the training table, then train and evaluate a model in a new folder."""
+    measures = load_measures(read_table(spark, tables_dir, "measures"))
+    training = prepare_training_table_job(spark, tables_dir, as_of)
+    return train_and_evaluate(training, new_work_dir(spark, "model"), seed=seed, masked=masked, measures=measures)
 
 
 def training_age_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +167,7 @@ def _train_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Featured train rows of the split. The training table is built once and
     checkpointed, and both the features and the split are derived from it."""
     measures = load_measures(read_table(spark, tables_dir, "measures"))
-    training = prepare_training_table_job(spark, tables_dir).checkpoint()
+    training = checkpointed(prepare_training_table_job(spark, tables_dir))
     features = assemble_training_features(training, measures=measures)
     split = SM.stratified_split(training.select("Id", "is_ill"), "Id", "is_ill", TEST_FRACTION, SEED)
     return features.join(split.where(~F.col("is_test")).select("Id"), "Id", "inner")
@@ -229,6 +221,12 @@ def persist_and_reload_model_job(spark: SparkSession, tables_dir: str) -> DataFr
     return before.join(after, "Id", "inner")
 
 
+def mask_training_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, label and the masked model input (age indicators, gender 0, default measures)."""
+    measures = load_measures(read_table(spark, tables_dir, "measures"))
+    return assemble_training_features(prepare_training_table_job(spark, tables_dir), masked=True, measures=measures)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Train and evaluate the illness model.")
     parser.add_argument("--tables", required=True, help="folder of patients, conditions, observations, measures")
@@ -236,13 +234,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--seed", type=int, default=SEED)
     parser.add_argument("--as-of", default=None, help="processing date (YYYY-MM-DD); default today")
     parser.add_argument("--masked", action="store_true", help="train on constant gender and measures")
+    parser.add_argument("--neighbours", choices=["exact", "approximate"], default="exact", help="search for SMOTE neighbours")
     args = parser.parse_args(argv)
     from vitalflow.session import build_session
 
     spark = build_session("vitalflow-training")
     measures = load_measures(read_table(spark, args.tables, "measures"))
     training = prepare_training_table_job(spark, args.tables, args.as_of)
-    run = train_and_evaluate(training, args.model, seed=args.seed, masked=args.masked, measures=measures)
+    run = train_and_evaluate(training, args.model, seed=args.seed, masked=args.masked, measures=measures,
+                             exact_neighbours=args.neighbours == "exact")
     print("Class counts before the split:")
     run.label_counts.show()
     print("Class counts after resampling (training part):")
@@ -256,9 +256,3 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
-
-
-def mask_training_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Id, label and the masked model input (age indicators, gender 0, default measures)."""
-    measures = load_measures(read_table(spark, tables_dir, "measures"))
-    return assemble_training_features(prepare_training_table_job(spark, tables_dir), masked=True, measures=measures)

@@ -28,20 +28,27 @@ def stream_source(spark: SparkSession, fmt: str, path_or_options: str | dict, op
         return spark.readStream.format("kafka").options(**opts).load()
     path = str(path_or_options)
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**opts)
-    if os.path.splitext(path)[1] and not path.endswith("/"):
+    if is_single_file(spark, path):
         # A single recorded file: stream its folder, filtered to that file name.
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the file system holds a file, not a folder, at ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and not files.getFileStatus(target).isDirectory()
+
+
 def wire_json(records: DataFrame) -> DataFrame:
     """One unkeyed message per record: ``value`` is the UTF-8 JSON object of the wire
     fields, timestamps in ISO 8601 UTC, dates as YYYY-MM-DD, numbers as JSON numbers and
     null fields left out."""
     payload = F.to_json(
         F.struct(*[F.col(f) for f in WIRE_FIELDS]),
-        {"timestampFormat": WIRE_TIMESTAMP_FORMAT, "dateFormat": WIRE_DATE_FORMAT, "ignoreNullFields": "true"},
+        {"timestampFormat": WIRE_TIMESTAMP_FORMAT, "dateFormat": WIRE_DATE_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"},
     )
     return records.select(F.lit(None).cast("binary").alias("key"), F.encode(payload, "UTF-8").alias("value"))
 

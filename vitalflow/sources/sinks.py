@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,22 +26,27 @@ def layer_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
 
 
 def serving_sink(stream: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None,
-                 trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, name: str | None = None,
+                 replace_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Load every micro-batch into the serving target with ``foreachBatch``.
 
     File targets are written per batch into ``<target>/batch_id=<id>`` with overwrite, so
     a batch retried after a failure replaces its own earlier rows instead of adding them
-    again. Other formats (a warehouse connector, JDBC) receive the caller's options and
-    are appended, which is at-least-once.
+    again. For any other target (a warehouse table, JDBC) the caller passes
+    ``replace_batch(rows, batch_id)``, which writes rows that carry their ``batch_id``
+    after deleting those already there with the same one. Without it such targets are
+    appended to and a retried batch repeats its rows.
     """
     opts = dict(options or {})
     file_formats = {"parquet", "orc", "json", "csv", "avro", "text", "delta"}
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if fmt in file_formats:
+        if replace_batch is not None:
+            replace_batch(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        elif fmt in file_formats:
             batch.write.format(fmt).options(**opts).mode("overwrite").save(f"{target.rstrip('/')}/batch_id={batch_id}")
         else:
-            batch.write.format(fmt).options(**opts).mode("append").save()
+            batch.withColumn("batch_id", F.lit(batch_id)).write.format(fmt).options(**opts).mode("append").save()
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if name:

@@ -21,6 +21,7 @@ Run as a job::
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,25 +97,27 @@ def ensure_layer_tables(spark: SparkSession, layout: Layout) -> None:
             fs.mkdirs(jvm_path)
 
 
-def run_medallion(spark: SparkSession, source: DataFrame, model_path: str, root: str, as_of=None,
+def run_medallion(spark: SparkSession, source: DataFrame, model_path: str | None, root: str, as_of=None,
                   available_now: bool = True, serving_format: str = "parquet",
-                  serving_options: dict | None = None) -> Layout:
-    """Run the four layers. With ``available_now`` each layer drains everything available
+                  serving_options: dict | None = None, layers: Sequence[str] = LAYERS) -> Layout:
+    """Run the four layers, or the first few; only gold needs the model. With ``available_now`` each layer drains everything available
     in order and stops (a bounded run); otherwise all four run continuously until stopped."""
     layout = Layout(root)
-    model = MD.load_model(model_path, spark)
+    model = MD.load_model(model_path, spark) if "gold" in layers else None
     ensure_layer_tables(spark, layout)
     if available_now:
-        for layer in LAYERS:
+        for layer in layers:
             query = start_layer(spark, layer, layout, source, model, as_of, {"availableNow": True},
                                 serving_format=serving_format, serving_options=serving_options)
             query.awaitTermination()
         return layout
     queries = [start_layer(spark, layer, layout, source, model, as_of, serving_format=serving_format,
-                           serving_options=serving_options) for layer in LAYERS]
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+                           serving_options=serving_options) for layer in layers]
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            q.stop()
     return layout
 
 
@@ -132,6 +135,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model", required=True)
     parser.add_argument("--root", required=True, help="folder of the layer tables and checkpoints")
     parser.add_argument("--as-of", default=None, help="processing date; default today")
+    parser.add_argument("--serving-format", default="parquet")
+    parser.add_argument("--serving-option", action="append", default=[], help="serving target option key=value")
     parser.add_argument("--available-now", action="store_true", help="drain what is available and stop")
     args = parser.parse_args(argv)
     from vitalflow.session import build_session
@@ -142,7 +147,8 @@ def main(argv: list[str] | None = None) -> None:
         source = stream_source(spark, "kafka", options)
     else:
         source = stream_source(spark, args.source_format, args.source_path, options)
-    run_medallion(spark, source, args.model, args.root, args.as_of, available_now=args.available_now)
+    run_medallion(spark, source, args.model, args.root, args.as_of, available_now=args.available_now,
+                  serving_format=args.serving_format, serving_options=dict(kv.split("=", 1) for kv in args.serving_option))
 
 
 if __name__ == "__main__":
