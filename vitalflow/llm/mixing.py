@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SEED = 17
 # Each histogram step reads this many further bits of the 64-bit hash.
 STEP_BITS = 13
+# Up to so many sources their plan is sent to every task, so documents are not shuffled.
+SENT_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -88,6 +90,7 @@ def _plan(sizes: DataFrame, weights: list[int], total_share: float, max_repeats:
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, source: str, hashed: Column) -> DataFrame:
+    plan = F.broadcast(plan) if plan.count() <= SENT_SOURCES else plan
     return rows.join(plan, F.col(source).eqNullSafe(F.col("planned"))).withColumn("copies", F.col("full") + (hashed <= F.col("threshold")).cast("int"))
 
 
