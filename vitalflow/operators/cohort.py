@@ -196,6 +196,36 @@ def pivot_cell_conflicts(numeric_obs: DataFrame, measures: Sequence[Measure] = M
     )
 
 
+def patient_history_features(numeric_obs: DataFrame, patients: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """One row per patient and model measure over the patient's whole history: number of
+    readings, first and last date, last and mean value, and the trend per 365 days.
+
+    Rows of one exam cell are one reading, the first written. The trend is the slope of
+    the least-squares line, rounded to 4 decimals; a single reading has none. Both
+    aggregates reduce each task's rows before their shuffle, so a patient with very many
+    rows is spread over the tasks.
+    """
+    names = F.create_map(*[F.lit(text) for m in measures for text in (m.description, m.feature_name)])
+    readings = (
+        numeric_obs.where(F.col("DATE").isNotNull() & F.col("DESCRIPTION").isin([m.description for m in measures]))
+        .groupBy("PATIENT", "DATE", "DESCRIPTION")
+        .agg(F.min_by("value", "obs_seq").alias("value"))
+    )
+    years = F.unix_micros("DATE") / F.lit(365 * 86_400 * 1_000_000.0)
+    history = readings.groupBy("PATIENT", "DESCRIPTION").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("DATE").alias("first_date"),
+        F.max("DATE").alias("last_date"),
+        F.max_by("value", "DATE").alias("last_value"),
+        F.avg("value").alias("mean_value"),
+        F.round(F.regr_slope(F.col("value"), years), 4).alias("trend_per_year"),
+    )
+    known = history.join(patients.select("Id"), F.col("PATIENT") == F.col("Id"), "left_semi")
+    return known.select(
+        F.col("PATIENT").alias("Id"), names[F.col("DESCRIPTION")].alias("feature_name"),
+        "readings", "first_date", "last_date", "last_value", "mean_value", "trend_per_year")
+
+
 # ---------------------------------------------------------------------------------------
 # Ages, completeness and the training table
 

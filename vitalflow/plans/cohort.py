@@ -89,6 +89,12 @@ def pivot_cell_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.pivot_cell_conflicts(C.numeric_observations(observations), _measures(spark, tables_dir))
 
 
+def patient_history_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's history of every model measure, with its trend."""
+    patients, observations = _tables(spark, tables_dir, "patients", "observations")
+    return C.patient_history_features(C.numeric_observations(observations), patients, _measures(spark, tables_dir))
+
+
 def _cohort(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     patients, conditions, observations = _tables(spark, tables_dir, "patients", "conditions", "observations")
     return C.cohort_features(patients, conditions, observations, as_of, _measures(spark, tables_dir))

@@ -163,7 +163,7 @@ def split_label_distribution_job(spark: SparkSession, tables_dir: str) -> DataFr
     return split.groupBy(part, "is_ill").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _train_part(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Featured train rows of the split. The training table is built once and
     checkpointed, and both the features and the split are derived from it."""
     measures = load_measures(read_table(spark, tables_dir, "measures"))
@@ -174,11 +174,11 @@ def _train_part(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smote_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.smote(_train_part(spark, tables_dir), "Id", "label", "features", NEIGHBOURS, SEED)
+    return SM.smote(train_part(spark, tables_dir), "Id", "label", "features", NEIGHBOURS, SEED)
 
 
 def smote_balance_approximate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.smote(_train_part(spark, tables_dir), "Id", "label", "features", NEIGHBOURS, SEED,
+    return SM.smote(train_part(spark, tables_dir), "Id", "label", "features", NEIGHBOURS, SEED,
                     SM.NeighbourSearch(exact=False))
 
 
