@@ -137,8 +137,9 @@ def test_declared_schemas_match_tables(spark, small_dir):
         assert read_table(spark, small_dir, name).schema.simpleString() == schema.simpleString()
 
 
-def test_flagship_plan_reads_observations_once_without_python(spark, small_dir):
-    plan = P.prepare_training_table_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [P.prepare_training_table_job, P.cohort_profile_job, P.latest_exam_snapshot_job])
+def test_plans_read_observations_once_without_python(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("observations.parquet") == 1
 
@@ -148,3 +149,13 @@ def test_observation_summary_aggregates_before_its_shuffle(spark, small_dir):
     patient owning a large share of the rows never arrives whole at one task."""
     plan = P.prepare_training_table_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan and "partial_max" in plan
+
+
+def test_pivot_over_given_descriptions(spark):
+    _, _, observations = _cohort_case(spark)
+    wide = C.pivot_descriptions(C.numeric_observations(observations), ["Body Height", "Glucose"])
+    assert wide.columns == ["PATIENT", "DATE", "body_height", "glucose"]
+    found = {(r["PATIENT"], r["DATE"].year): (r["body_height"], r["glucose"]) for r in wide.collect()}
+    assert found["p5", 2020] == (170.0, None) and found["p1", 2021] == (None, 150.0) and found["p1", 2020] == (None, None)
+    with pytest.raises(ValueError):
+        C.pivot_descriptions(C.numeric_observations(observations), ["Body Height", "body height"])

@@ -91,22 +91,37 @@ def _first_in_file_order(cond: Column) -> Column:
     return F.min_by(F.when(cond, F.col("value")), F.when(cond, F.col("obs_seq")))
 
 
-def exam_pivot(numeric_obs: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
-    """Long -> wide: one row per (PATIENT, DATE) exam, one column per model measure.
+def column_name(description: str) -> str:
+    """A description as a column name: lower case, spaces as underscores."""
+    return description.lower().replace(" ", "_")
+
+
+def pivot_descriptions(numeric_obs: DataFrame, descriptions: Sequence[str]) -> DataFrame:
+    """Long -> wide: one row per (PATIENT, DATE) exam, one column per given description,
+    named by ``column_name``.
 
-    Every exam of a numeric row counts, also when none of its descriptions is a model
-    measure (its measure columns are then null). Descriptions match exactly. When a cell
-    holds several rows, the first written one wins (smallest obs_seq, then smaller value).
-    Rows with a null DATE are not exams.
+    Every exam of a numeric row counts, also when it has none of the descriptions (its
+    value columns are then null). Descriptions match exactly. When a cell holds several
+    rows, the first written one wins (smallest obs_seq, then smaller value). Rows with a
+    null DATE are not exams. Descriptions that share a column name are an error.
     """
+    names = [column_name(d) for d in descriptions]
+    if len(set(names)) < len(names):
+        raise ValueError(f"descriptions share a column name: {sorted(n for n in set(names) if names.count(n) > 1)}")
     desc = F.col("DESCRIPTION")
     return (
         numeric_obs.where(F.col("DATE").isNotNull())
         .groupBy("PATIENT", "DATE")
-        .agg(*[_first_in_file_order(desc == F.lit(m.description)).alias(m.feature_name) for m in measures])
+        .agg(*[_first_in_file_order(desc == F.lit(d)).alias(name) for d, name in zip(descriptions, names)])
     )
 
 
+def exam_pivot(numeric_obs: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """The exams with one column per model measure."""
+    wide = pivot_descriptions(numeric_obs, [m.description for m in measures])
+    return wide.withColumnsRenamed({column_name(m.description): m.feature_name for m in measures})
+
+
 def latest_exam_dates(pivot: DataFrame) -> DataFrame:
     """Greatest exam DATE per PATIENT."""
     return pivot.groupBy("PATIENT").agg(F.max("DATE").alias("latest_exam_date"))
@@ -122,8 +137,8 @@ def latest_observation_dates(observations: DataFrame) -> DataFrame:
 
 
 def observation_summary(observations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
-    """One pass over observations: per PATIENT the latest observation date, the latest
-    numeric exam date and the ten measures of that exam (the whole last exam; older
+    """One pass over observations: per PATIENT the number of rows, the latest observation
+    date, the latest numeric exam date and the ten measures of that exam (the whole last exam; older
     values never carry forward).
 
     This is the same result as joining ``exam_pivot`` back at ``latest_exam_dates``, but
@@ -140,6 +155,7 @@ def observation_summary(observations: DataFrame, measures: Sequence[Measure] = M
     ).withColumn("_num", F.col("_v").isNotNull() & F.col("DATE").isNotNull())
     newest_first = F.struct((-F.unix_micros(F.col("DATE"))).alias("t"), F.col("obs_seq").alias("s"), F.col("_v").alias("v"))
     aggs = [
+        F.count(F.lit(1)).alias("observation_rows"),
         F.max("DATE").alias("latest_obs_date"),
         F.max(F.when(F.col("_num"), F.col("DATE"))).alias("latest_exam_date"),
     ]
@@ -150,6 +166,7 @@ def observation_summary(observations: DataFrame, measures: Sequence[Measure] = M
     exam_t = -F.unix_micros(F.col("latest_exam_date"))
     return summary.select(
         "PATIENT",
+        "observation_rows",
         "latest_obs_date",
         "latest_exam_date",
         *[
@@ -171,6 +188,13 @@ def latest_exam_snapshot(patients: DataFrame, pivot: DataFrame, measures: Sequen
     )
 
 
+def latest_exams(patients: DataFrame, observations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """The result of ``latest_exam_snapshot`` from a single pass over observations."""
+    summary = observation_summary(observations, measures)
+    return patients.select("Id").join(summary, F.col("Id") == F.col("PATIENT"), "left").select(
+        "Id", "latest_exam_date", *[m.feature_name for m in measures])
+
+
 def unmatched_observation_patients(observations: DataFrame, patients: DataFrame) -> DataFrame:
     """Observation PATIENT values that equal no patient Id exactly, with row counts."""
     per_patient = (
@@ -265,14 +289,18 @@ def cohort_features(
     observations: DataFrame,
     as_of=None,
     measures: Sequence[Measure] = MEASURES,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """Every patient with label, age, gender, latest dates, raw (unfilled) measures and
-    the count of valid features. The shared core of the preparation job."""
+    the count of valid features. The shared core of the preparation job.
+
+    With ``keep_unmatched``, observation patients that no patient record names follow as
+    rows with a null Id and their ``observation_rows``."""
     summary = observation_summary(observations, measures).withColumnRenamed("PATIENT", "_p")
     flags = condition_flags(conditions)
     joined = (
         patients.select("Id", "BIRTHDATE", "GENDER")
-        .join(summary, F.col("Id") == F.col("_p"), "left")
+        .join(summary, F.col("Id") == F.col("_p"), "full" if keep_unmatched else "left")
         .join(flags, F.col("Id") == F.col("_cond_patient"), "left")
     )
     names = [m.feature_name for m in measures]
@@ -283,6 +311,7 @@ def cohort_features(
         training_gender_code(F.col("GENDER")).alias("gender"),
         F.col("latest_obs_date").isNotNull().alias("has_observation"),
         "latest_exam_date",
+        "observation_rows",
         *names,
     )
     return with_age.withColumn("n_valid", count_valid([F.col("age"), F.col("gender")] + [F.col(n) for n in names]))

@@ -23,10 +23,6 @@ def _measures(spark: SparkSession, tables_dir: str):
     return load_measures(read_table(spark, tables_dir, "measures"))
 
 
-def training_table_job(spark, tables_dir, as_of=SNAPSHOT_AS_OF):
-    return prepare_training_table_job(spark, tables_dir, as_of)
-
-
 def prepare_training_table_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """The training table: Id, is_ill, age, gender and ten filled measures per kept patient."""
     patients, conditions, observations = _tables(spark, tables_dir, "patients", "conditions", "observations")
@@ -70,8 +66,7 @@ def latest_observation_dates_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def latest_exam_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     patients, observations = _tables(spark, tables_dir, "patients", "observations")
-    measures = _measures(spark, tables_dir)
-    return C.latest_exam_snapshot(patients, C.exam_pivot(C.numeric_observations(observations), measures), measures)
+    return C.latest_exams(patients, observations, _measures(spark, tables_dir))
 
 
 def patient_age_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -95,9 +90,9 @@ def patient_history_features_job(spark: SparkSession, tables_dir: str) -> DataFr
     return C.patient_history_features(C.numeric_observations(observations), patients, _measures(spark, tables_dir))
 
 
-def _cohort(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+def _cohort(spark: SparkSession, tables_dir: str, as_of, keep_unmatched: bool = False) -> DataFrame:
     patients, conditions, observations = _tables(spark, tables_dir, "patients", "conditions", "observations")
-    return C.cohort_features(patients, conditions, observations, as_of, _measures(spark, tables_dir))
+    return C.cohort_features(patients, conditions, observations, as_of, _measures(spark, tables_dir), keep_unmatched)
 
 
 def valid_feature_counts_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -123,13 +118,8 @@ def completeness_audit_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_
 
 def cohort_profile_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF,
                        min_valid: int = C.MIN_VALID_FEATURES) -> DataFrame:
-    """Data-quality counts of one preparation run, in one row.
-
-    Patient-level flags and the count of observation rows naming no patient are summed
-    in a single aggregate over the union of the two, so no join of results is needed.
-    """
-    patients, observations = _tables(spark, tables_dir, "patients", "observations")
-    cohort = _cohort(spark, tables_dir, as_of)
+    """Data-quality counts of one preparation run, in one row, from a single pass over the
+    observations: those that name no patient come along as rows without an Id."""
     exam_date = F.col("latest_exam_date").cast("timestamp_ntz")
     flags = {
         "patients": F.lit(True),
@@ -142,14 +132,7 @@ def cohort_profile_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_O
         "ill": F.col("is_ill") == 1,
         "training_rows": C.completeness_predicate(min_valid),
     }
-    patient_rows = cohort.select(
-        *[F.coalesce(cond, F.lit(False)).cast("long").alias(name) for name, cond in flags.items()],
-        F.lit(0).cast("long").alias("unmatched_observation_rows"),
-    )
-    unmatched = (
-        observations.groupBy("PATIENT").agg(F.count(F.lit(1)).alias("unmatched_observation_rows"))
-        .join(patients.select("Id"), F.col("PATIENT") == F.col("Id"), "left_anti")
-        .select(*[F.lit(0).cast("long").alias(name) for name in flags], "unmatched_observation_rows")
-    )
-    columns = list(flags) + ["unmatched_observation_rows"]
-    return patient_rows.unionByName(unmatched).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
+    unmatched = F.sum(F.when(F.col("Id").isNull(), F.col("observation_rows")))
+    return _cohort(spark, tables_dir, as_of, keep_unmatched=True).agg(
+        *[F.count_if(F.col("Id").isNotNull() & cond).alias(name) for name, cond in flags.items()],
+        F.coalesce(unmatched, F.lit(0)).cast("long").alias("unmatched_observation_rows"))
