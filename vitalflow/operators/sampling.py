@@ -10,9 +10,8 @@ SMOTE needs nearest same-class neighbours of the rows that synthetic rows start
 Those rows are drawn first, so only their neighbours are searched. Identical vectors (the
 default fill makes many) are collapsed, with their multiplicity and their few smallest
 ids. Candidates beside a vector along a few projections give a radius that holds its true
-neighbours; a band join along the principal projection then pairs it with the vectors
-inside that radius. The approximate variant instead refines the candidates with the
-candidates' own candidates.
+neighbours; each vector is then compared with those in cells within that radius. The
+approximate variant instead refines the candidates with the candidates' own candidates.
 """
 
 from __future__ import annotations
@@ -140,8 +139,8 @@ class NeighbourSearch:
 
     Both modes start from candidates taken along a few projections (the vectors next to
     each one in projection order). Exact mode then turns the k-th candidate distance into
-    a radius that provably holds every true neighbour and pairs each vector with all
-    vectors whose principal projection lies within that radius. Approximate mode instead
+    a radius that provably holds every true neighbour and compares each vector with those
+    in cells along the principal projections that lie within that radius. Approximate mode instead
     refines the candidates once with the candidates' own candidates.
     """
 
@@ -179,8 +178,12 @@ def _candidate_entries(pairs: DataFrame, label: str, features: str) -> DataFrame
     return entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("need"))
 
 
+PRINCIPAL = 3
+
+
 def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> list[list[float]]:
-    """Unit directions: the leading principal components, then seeded random ones."""
+    """Unit directions: the leading principal components (``PRINCIPAL`` at most, orthogonal),
+    then seeded random ones."""
     import random
 
     from pyspark.ml.feature import PCA
@@ -190,7 +193,7 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
     dims = sizes[0][0]
     if len(sizes) < 2:
         return [[1.0] + [0.0] * (dims - 1)]
-    leading = max(1, min(3, dims, count))
+    leading = max(1, min(PRINCIPAL, dims, count))
     pca = PCA(k=leading, inputCol="_v", outputCol="_pc").fit(vectors.select(array_to_vector(F.col(features)).alias("_v")))
     directions = [[float(x) for x in pca.pc.toArray()[:, i]] for i in range(leading)]
     rng = random.Random(seed)
@@ -228,17 +231,38 @@ def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label
 ROUNDING = 1e-9
 
 
-def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, direction: list[float],
+def _pairs_within_radius(vectors: DataFrame, radius: DataFrame, directions: list[list[float]], width: float,
+                         label: str, features: str) -> DataFrame:
+    """(label, _pf, need, _r, features, ids) that hold every vector within each probe's radius.
+
+    ``directions`` are orthogonal, so the distance along them never exceeds the full one.
+    Vectors are grouped in cells of ``width`` along all of them. A probe meets the occupied
+    cells of the buckets that its radius spans along the first direction, keeps those whose
+    box lies within the radius, and is paired with the vectors of these cells alone.
+    """
+    places = [f"_p{i}" for i in range(len(directions))]
+    projected = vectors.select(label, features, "ids", *[_dot(F.col(features), d).alias(p) for d, p in zip(directions, places)])
+
+    def bucket(c: Column) -> Column:
+        return F.floor(c / F.lit(width)).cast("long")
+
+    placed = projected.withColumn("_bk", bucket(F.col("_p0"))).withColumn("_cell", F.array(*[bucket(F.col(p)) for p in places]))
+    sides = [side for p in places for side in (F.min(p).alias(f"{p}_lo"), F.max(p).alias(f"{p}_hi"))]
+    cells = placed.groupBy(label, "_bk", "_cell").agg(*sides)
+    probes = radius.join(projected.drop("ids").withColumnRenamed(features, "_pf"), [label, "_pf"], "inner").withColumn(
+        "_bk", F.explode(F.sequence(bucket(F.col("_p0") - F.col("_r")), bucket(F.col("_p0") + F.col("_r")))))
+    gaps = [F.greatest(F.lit(0.0), F.col(f"{p}_lo") - F.col(p), F.col(p) - F.col(f"{p}_hi")) for p in places]
+    near = probes.join(cells, [label, "_bk"], "inner").where(sum((g * g for g in gaps), F.lit(0.0)) <= F.col("_r") * F.col("_r"))
+    return near.select(label, "_cell", "_pf", "need", "_r").join(placed.select(label, "_cell", features, "ids"), [label, "_cell"], "inner")
+
+
+def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, directions: list[list[float]],
                    label: str, features: str) -> DataFrame:
     """Exact neighbour entries from a radius bound per probe.
 
     The distance of a probe's ``need``-th candidate bounds its true ``need``-th neighbour
-    distance r; with too few candidates the diagonal of the box around all vectors does.
-    Every vector within distance r has its principal projection within r of the probe's,
-    so a band join over projection buckets, each probe reaching only the buckets its own r
-    spans, sees every true neighbour.
+    distance; with too few candidates the diagonal of the box around all vectors does.
     """
-    projected = vectors.select(label, features, "ids", _dot(F.col(features), direction).alias("_p"))
     dims = vectors.select(F.size(features)).first()[0]
     box = vectors.agg(*[F.max(F.col(features)[i]) - F.min(F.col(features)[i]) for i in range(dims)]).first()
     diagonal = max(math.sqrt(sum(side * side for side in box)), 1e-9)
@@ -247,23 +271,12 @@ def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, dire
         probes.select(label, F.col(features).alias("_pf"), "need")
         .join(bound, [label, "_pf"], "left")
         .withColumn("_r", F.when(F.col("_got") == F.col("need"), F.col("_r")).otherwise(F.lit(diagonal)) + F.lit(ROUNDING * diagonal))
-        .join(projected.select(label, F.col(features).alias("_pf"), F.col("_p").alias("_pp")), [label, "_pf"], "inner")
+        .drop("_got")
     )
     typical = radius.agg(F.percentile_approx("_r", 0.5)).first()[0] or diagonal
-    width = max(float(typical), diagonal / 1_000_000.0, 1e-9)
-
-    def bucket(c: Column) -> Column:
-        return F.floor(c / F.lit(width)).cast("long")
-
-    probe_side = radius.withColumn(
-        "_bk", F.explode(F.sequence(bucket(F.col("_pp") - F.col("_r")), bucket(F.col("_pp") + F.col("_r"))))
-    )
-    pairs = (
-        probe_side.join(projected.withColumn("_bk", bucket(F.col("_p"))), [label, "_bk"], "inner")
-        .where((F.col(features) != F.col("_pf")) & (F.abs(F.col("_p") - F.col("_pp")) <= F.col("_r")))
-        .where(_distance(F.col("_pf"), F.col(features)) <= F.col("_r"))
-        .select(label, "_pf", "need", features, "ids")
-    )
+    width = max(float(typical) / 2, diagonal / 1_000_000.0, 1e-9)
+    pairs = _pairs_within_radius(vectors, radius, directions, width, label, features).where(
+        (F.col(features) != F.col("_pf")) & (_distance(F.col("_pf"), F.col(features)) <= F.col("_r")))
     return _candidate_entries(pairs, label, features)
 
 
@@ -341,7 +354,8 @@ def smote(
         if search.exact:
             pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
             first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
-            found = _exact_entries(vectors, probes, first, directions[0], label, features)
+            orthogonal = directions[: min(PRINCIPAL, len(directions[0]))]
+            found = _exact_entries(vectors, probes, first, orthogonal, label, features)
         else:
             found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
         # At most k entries per vector. Should an approximate search find fewer than
