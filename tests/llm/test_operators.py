@@ -248,6 +248,11 @@ def test_html_without_text(page):
     assert html_text.main_text(page) in ("", "<", "<p")
 
 
+def test_html_after_a_script_that_compares():
+    page = "<script>for(i=0;i<n;i++)f(i)</SCRIPT ><article><p>The article.</p><style>a<b{}</style><p>Its end.</p></article><script>x<y</script>"
+    assert html_text.main_text(page) == "The article.\n\nIts end."
+
+
 def test_token_counts_match_the_unigram_tokenizer(spark, docs, small_dir):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = token_counts.unigram_vocabulary(model)

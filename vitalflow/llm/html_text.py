@@ -21,7 +21,9 @@ WINDOW = 3
 SURGE = 86
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
-RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
+# Elements whose content is no markup; each ends only at its own end tag.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
+       for name in ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -54,7 +56,7 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
     parts: list[str] = []
     linked = articles = nested = at = 0
     in_link = marked = False
-    skip = raw = ""  # elements whose content is passed over until they end
+    skip = ""  # element whose content is passed over until it ends
 
     def end_block() -> None:
         nonlocal linked, in_link
@@ -64,23 +66,21 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
         parts.clear()
         linked, in_link = 0, False
 
-    for tag in TAG.finditer(page):
+    while tag := TAG.search(page, at):
         ends, name, marks = bool(tag[1]), (tag[2] or "").lower(), tag[3] or ""
-        if raw and not (ends and name == raw):
-            continue
-        if not (skip or raw):
+        if not skip:
             parts.append(page[at : tag.start()])
             linked += len(parts[-1]) if in_link else 0
         at = tag.end()
-        if raw or not name:
-            raw = ""
+        if not name:
             continue
         if skip == "p" and name not in INLINE:
             skip = ""  # any block ends a paragraph, closed or not
             if ends and name == "p":
                 continue
         if name in RAW and not ends:
-            raw = name
+            end = RAW[name].search(page, at)
+            at = end.end() if end else len(page)
         elif skip:
             nested += 0 if name != skip else -1 if ends else 1
             skip = skip if nested else ""
@@ -97,7 +97,7 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
             if name not in INLINE:
                 end_block()
             skip, nested = name, 1
-    if not (skip or raw):
+    if not skip:
         parts.append(page[at:])
     end_block()
     return [(text, length if inside or not marked else 0) for text, length, inside in lines], marked
