@@ -253,6 +253,20 @@ def test_html_after_a_script_that_compares():
     assert html_text.main_text(page) == "The article.\n\nIts end."
 
 
+@pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">{}</div>', '<div class="layout with-sidebar"><div id="has-menu">{}</div></div>', '<form id="page">{}</form>'])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_html_article_in_an_element_with_a_marked_word(around, article):
+    text = "A paragraph of the article that is made long enough to be taken for one on a page without marks."
+    inside = article.format(f"<p>{text}</p>") + '<div class="sidebar"><p>Beside it.</p></div><aside><article>Another one.</article></aside>'
+    assert html_text.main_text(f"<nav>Home</nav>{around.format(inside)}<footer>End</footer>") == text
+
+
+def test_html_long_comments_do_not_replace_a_short_article():
+    comments = f'<section id="comments"><article><p>{"A reader writes more. " * 20}</p></article></section>'
+    for page in ("<article><p>Short.</p>{}</article>", "<article><p>Short.</p></article>{}", f"<div><p>{'Short. ' * 15}</p></div>{{}}"):
+        assert set(html_text.main_text(page.format(comments)).split()) == {"Short."}
+
+
 def test_token_counts_match_the_unigram_tokenizer(spark, docs, small_dir):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = token_counts.unigram_vocabulary(model)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -36,6 +38,7 @@ MARKS = re.compile(
     r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|"""
     r"""banners?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|footers?|cookies?|consent|notices?|comments?|respond|disqus|shar(?:e|ing)|social|"""
     r"""related|recommended|newsletter|subscribe|popups?|modals?|complementary|contentinfo|search)(?![a-z])""", re.IGNORECASE)
+COMMENTS = re.compile(r"""(?<![a-z])(?:comments?|respond|disqus)(?![a-z])""", re.IGNORECASE)
 # A header inside an article holds its title; elsewhere it is the page's.
 PAGE_HEADER = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:headers?|masthead)(?![a-z])""", re.IGNORECASE)
 
@@ -49,58 +52,146 @@ def left_out(name: str, marks: str, articles: int) -> bool:
     return articles == 0 and (name == "header" or bool(marks and PAGE_HEADER.search(marks)))
 
 
-def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
-    """(text, length outside links) of every block, and whether an article is marked.
-    Blocks outside a marked article have length zero."""
-    lines: list[tuple[str, int, bool]] = []
-    parts: list[str] = []
-    linked = articles = nested = at = 0
-    in_link = marked = False
-    skip = ""  # element whose content is passed over until it ends
+class Part:
+    """An element that seems no part of the article, and the one around it."""
+
+    def __init__(self, around: Part | None, name: str, marks: str):
+        self.around = around
+        # A class or id may only mention a marked word, and a form may span the page.
+        self.may_enclose = (name not in LEFT_OUT or name == "form") and (around is None or around.may_enclose)
+        self.comments = bool(marks and COMMENTS.search(marks)) or around is not None and around.comments
+        self.kept = False
+        self.length = 0
+
+    def keep(self) -> None:
+        part = self
+        while part and not part.kept:
+            part.kept = True
+            part = part.around
+
+
+class Article:
+    """An outermost article or main element and the part that it stands in."""
+
+    def __init__(self, name: str, part: Part | None):
+        self.name, self.part, self.length = name, part, 0
+
+
+class Line(NamedTuple):
+    text: str
+    length: int  # outside links
+    part: Part | None
+    article: Article | None
+
+
+def all_lines(page: str) -> list[Line]:
+    """Every block of the page, those in left-out parts too."""
+    lines: list[Line] = []
+    pieces: dict[Part | None, list] = {}  # texts of the block and their length in links
+    opened: list[list] = []  # [name, how often it is open, part, article, articles before] of the parts around
+    places: dict[str, list[int]] = defaultdict(list)  # where a name stands in ``opened``
+    article: Article | None = None
+    part: Part | None = None
+    articles = at = 0
+    in_link = False
+
+    def add(text: str) -> None:
+        texts = pieces.setdefault(part, [[], 0])
+        texts[0].append(text)
+        texts[1] += len(text) if in_link else 0
 
     def end_block() -> None:
-        nonlocal linked, in_link
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0))
-        parts.clear()
-        linked, in_link = 0, False
+        nonlocal in_link
+        for of, (texts, linked) in pieces.items():
+            text = " ".join(html.unescape("".join(texts)).split())
+            if text:
+                lines.append(Line(text, max(0, len(text) - linked), of, article))
+        pieces.clear()
+        in_link = False
+
+    def end_part(place: int) -> None:
+        """End the part and all that are still open in it."""
+        nonlocal part, article, articles
+        part, article, articles = opened[place][2].around, *opened[place][3:]
+        while len(opened) > place:
+            places[opened.pop()[0]].pop()
 
     while tag := TAG.search(page, at):
         ends, name, marks = bool(tag[1]), (tag[2] or "").lower(), tag[3] or ""
-        if not skip:
-            parts.append(page[at : tag.start()])
-            linked += len(parts[-1]) if in_link else 0
+        if tag.start() > at:
+            add(page[at : tag.start()])
         at = tag.end()
         if not name:
             continue
-        if skip == "p" and name not in INLINE:
-            skip = ""  # any block ends a paragraph, closed or not
+        if opened and opened[-1][0] == "p" and name not in INLINE:
+            end_block()
+            end_part(len(opened) - 1)  # any block ends a paragraph, closed or not
             if ends and name == "p":
                 continue
         if name in RAW and not ends:
-            end = RAW[name].search(page, at)
-            at = end.end() if end else len(page)
-        elif skip:
-            nested += 0 if name != skip else -1 if ends else 1
-            skip = skip if nested else ""
-        elif name == "br":
-            parts.append(" ")
-        elif ends or name in VOID or marks.endswith("/") or not left_out(name, marks, articles):
-            if name == "a":
-                in_link = not ends
-            elif name not in INLINE:
-                end_block()
-            if name in ARTICLE:
-                articles, marked = max(0, articles + (-1 if ends else 1)), True
-        else:
-            if name not in INLINE:
-                end_block()
-            skip, nested = name, 1
-    if not skip:
-        parts.append(page[at:])
+            # Only in drawings may such an element be empty.
+            if not (marks.endswith("/") and places["svg"]):
+                end = RAW[name].search(page, at)
+                at = end.end() if end else len(page)
+            continue
+        if name == "br":
+            add(" ")
+            continue
+        if name == "a":
+            in_link = not ends
+        elif name not in INLINE:
+            end_block()
+        if name in VOID or marks.endswith("/") and name not in ARTICLE:
+            continue
+        if not ends and left_out(name, marks, articles):
+            part = Part(part, name, marks)
+            places[name].append(len(opened))
+            opened.append([name, 1, part, article, articles])
+        elif places[name]:
+            place = places[name][-1]
+            opened[place][1] += -1 if ends else 1
+            if not opened[place][1]:
+                end_part(place)
+                continue
+        if name in ARTICLE:
+            articles = max(0, articles + (-1 if ends else 1))
+            if articles == 0:
+                article = None
+            elif article is None:
+                article = Article(name, part)
+    add(page[at:])
     end_block()
-    return [(text, length if inside or not marked else 0) for text, length, inside in lines], marked
+    return lines
+
+
+def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
+    """(text, length outside links) of every block that may belong to the article, and
+    whether an article is marked; then only its blocks are returned with a length.
+
+    A part that seems left out is kept if it encloses the article: a main element, an
+    article longer than all text outside such parts, or most of the page's text.
+    """
+    lines = all_lines(page)
+    outside = sum(line.length for line in lines if not line.part)
+    for line in lines:
+        if line.part:
+            line.part.length += line.length
+            if line.article and line.article.part is line.part:
+                line.article.length += line.length
+    for article in dict.fromkeys(line.article for line in lines if line.article):
+        part = article.part
+        if part and part.may_enclose and (article.name == "main" or article.length > outside and not part.comments):
+            part.keep()
+    found = [line.length for line in lines if line.article and (not line.part or line.part.kept)]
+    whole = sum(line.length for line in lines if not line.part or line.part.may_enclose)
+    for part in dict.fromkeys(line.part for line in lines if line.part):
+        if part.may_enclose and part.length > max(SURGE, whole / 2):
+            # Readers may write more than the author, and a notice may be longer than a short article.
+            if not found and not part.comments or sum(found or [outside]) <= SURGE and not (found and part.comments):
+                part.keep()
+    rest = [line for line in lines if not line.part or line.part.kept]
+    marked = any(line.article for line in rest)
+    return [(line.text, line.length if line.article or not marked else 0) for line in rest], marked
 
 
 def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
