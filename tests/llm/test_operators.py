@@ -261,6 +261,12 @@ def test_html_article_in_an_element_with_a_marked_word(around, article):
     assert html_text.main_text(f"<nav>Home</nav>{around.format(inside)}<footer>End</footer>") == text
 
 
+def test_html_keeps_blocks_of_links_in_an_article():
+    sources = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(4))
+    page = f"<a href=/>Home</a><article><h1><a href=/t>Title</a></h1><p>Text.</p><ul>{sources}</ul><p>More.</p><p><a href=/n>Last</a></p></article>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Text.", *(f"Source {i}" for i in range(4)), "More.", "Last"]
+
+
 def test_html_long_comments_do_not_replace_a_short_article():
     comments = f'<section id="comments"><article><p>{"A reader writes more. " * 20}</p></article></section>'
     for page in ("<article><p>Short.</p>{}</article>", "<article><p>Short.</p></article>{}", f"<div><p>{'Short. ' * 15}</p></div>{{}}"):

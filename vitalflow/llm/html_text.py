@@ -1,10 +1,11 @@
 """Main text of HTML pages by line-block distribution.
 
 Markup is stripped so that every block element leaves one line. The text lengths of the
-lines are summed over a sliding window: where the sum surges the article begins, where it
-dives to nothing the article ends, and the lines in between are kept. Lines of menus,
-headers, footers, sidebars, notices, adverts, forms and reader comments, as their elements
-are marked, and link text have no length.
+lines, link text not counted, are summed over a sliding window: where the sum surges the
+article begins, where it dives to nothing the article ends, and the lines in between are
+kept. On pages that mark their article all its lines are kept, links too. Menus, headers,
+footers, sidebars, notices, adverts, forms and reader comments, as their elements are
+marked, are left out.
 """
 
 from __future__ import annotations
@@ -166,7 +167,7 @@ def all_lines(page: str) -> list[Line]:
 
 def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
     """(text, length outside links) of every block that may belong to the article, and
-    whether an article is marked; then only its blocks are returned with a length.
+    whether an article is marked; then only its blocks are returned.
 
     A part that seems left out is kept if it encloses the article: a main element, an
     article longer than all text outside such parts, or most of the page's text.
@@ -191,7 +192,7 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
                 part.keep()
     rest = [line for line in lines if not line.part or line.part.kept]
     marked = any(line.article for line in rest)
-    return [(line.text, line.length if line.article or not marked else 0) for line in rest], marked
+    return [(line.text, line.length) for line in rest if line.article or not marked], marked
 
 
 def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
@@ -215,7 +216,7 @@ def main_text(page: str | None) -> str:
     """The article's blocks joined by an empty line; empty for pages without text."""
     lines, marked = text_lines(page or "")
     lengths = [length for _, length in lines]
-    keep = between_surge_and_dive(lengths, 0 if marked else SURGE)
+    keep = [True] * len(lines) if marked else between_surge_and_dive(lengths, SURGE)
     if not any(keep):
         keep = between_surge_and_dive(lengths, 0)
     return "\n\n".join(text for (text, _), kept in zip(lines, keep) if kept)
