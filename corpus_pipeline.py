@@ -41,7 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    pieces = packing.tokenize_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, END_ID)
+    pieces = packing.tokenize_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_ID)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -21,7 +21,7 @@ from vitalflow.llm.bin_plan import plan_bins
 from vitalflow.sources.tables import read_table
 
 WORDS = "river stone under Light seven quiet harbour green over old maps Paper told winter the a of and".split()
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def made_up_texts(n: int) -> list[str | None]:
@@ -196,8 +196,8 @@ def test_shards_are_even_and_share_the_mixture(spark):
 
 
 def test_packed_pieces_hold_the_tokenizers_ids(docs):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = packing.tokenize_pieces(docs.filter("doc_id is not null"), RANKS, 64, 2, with_ids=True)
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    pieces = packing.tokenize_pieces(docs.filter("doc_id is not null"), BYTE_BPE, 64, 2, with_ids=True)
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_pieces(pieces, 64).orderBy("doc_id", "piece").collect():
         assert r["start"] == len(ids[r["doc_id"]]) and r["length"] == len(r["ids"])
@@ -214,6 +214,13 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs):
         assert end <= 64
 
 
+def test_ids_of_odd_texts_are_those_of_the_whole_text():
+    tokenizer, words, rng = Tokenizer.from_file(BYTE_BPE), packing.WordIds(BYTE_BPE), random.Random(6)
+    parts = [*" \n\t\r\x0b\x1c\x1f\x85\xa0\u2003\u3000\u200b'!.-sx\u00e97\u0301", "  ", "   ", "'ll", "<|endoftext|>", "<|endo", "word", "\U0001f600", "\u0e01\u0e33"]
+    for text in [" " * 1_500_000, "a <|endoftext|> b<|endoftext|>", "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5_000))]:
+        assert words.of_text(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:99])
+
+
 def test_bin_plans_are_complete_and_near_the_bound():
     rng = np.random.default_rng(4)
     for n in (1, 3, 50, 20_000):
@@ -290,7 +297,7 @@ def test_operators_take_empty_tables(spark):
     assert near_dedup.near_duplicate_groups(none, 3, 2).count() == 0
     assert mixing.mix_sources(none, [5, 2, 1], 1.5).count() == 0
     assert sharding.interleave_into_shards(none.drop("text"), 4).count() == 0
-    assert packing.pack_pieces(packing.tokenize_pieces(none, RANKS, 64, 2), 64).count() == 0
+    assert packing.pack_pieces(packing.tokenize_pieces(none, BYTE_BPE, 64, 2), 64).count() == 0
     assert fingerprints.fingerprints(none, ["doc_id"]).count() == 0
     assert none.select(html_text.extract_text(F.col("text"))).count() == 0
     vectors = spark.createDataFrame([], "k long, v array<long>")

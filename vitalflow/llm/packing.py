@@ -11,32 +11,53 @@ Spark then gives every piece its place by its rank among the pieces of its lengt
 
 from __future__ import annotations
 
-import base64
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitalflow.llm.bin_plan import plan_bins
 from vitalflow.llm.ranks import bucket_count, hash_bucket, number_rows
 from vitalflow.session import checkpointed
 
-# The split pattern of the byte-level BPE vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A byte-level BPE token holds a space only before other text or among white space, so
+# none reaches over these places and the words between them can be encoded one by one.
+WORD_START = re.compile(r"(?<=\S)(?= )")
+REMEMBERED_WORDS = 400_000
+LONGEST_REMEMBERED = 64
 SEED = 7
 
 
-def byte_bpe(ranks_file: str) -> Callable[[str], list[int]]:
-    """Encoder of a byte-level BPE vocabulary given as lines of base64 token and rank.
-    Special tokens' strings in a text are ordinary text."""
-    with open(ranks_file, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+class WordIds(dict):
+    """Ids of each word, its leading space included, by a byte-level BPE tokenizer file,
+    as little-endian unsigned 32-bit numbers.
+
+    Strings of the file's special tokens have their own ids; none may hold a space."""
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def of_text(self, text: str | None) -> np.ndarray:
+        words = WORD_START.split(text or "")
+        ids = list(map(self.get, words))
+        if None in ids:
+            ids = [self[w] if i is None else i for w, i in zip(words, ids)]
+        return np.frombuffer(b"".join(ids), "<u4")
 
 
 def cut_starts(n_ids: int, capacity: int) -> range | list[int]:
@@ -45,7 +66,7 @@ def cut_starts(n_ids: int, capacity: int) -> range | list[int]:
     return [0, *range(first, n_ids, capacity)]
 
 
-def tokenize_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text",
+def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text",
                     with_ids: bool = False) -> DataFrame:
     """(key, piece, start, length, ids_crc32) and, if asked for, ``ids`` of every piece.
 
@@ -54,16 +75,15 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int
     ids as little-endian unsigned 32-bit numbers.
     """
     rows = docs.select(F.col(key), F.col(text))
-    encoders = {}
+    encoders = []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not encoders:
-            encoders["encode"] = byte_bpe(ranks_file)
-        encode = encoders["encode"]
+            encoders.append(WordIds(tokenizer_file))
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                doc = np.array([*encode(value.as_py() or ""), end_id], "<u4")
+                doc = np.append(encoders[0].of_text(value.as_py()), np.array(end_id, "<u4"))
                 starts = cut_starts(len(doc), capacity)
                 for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(doc)])):
                     row.append(i)

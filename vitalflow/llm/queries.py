@@ -94,7 +94,7 @@ def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of 1024-token sequences, byte-level BPE ids and end id 2."""
-    pieces = packing.tokenize_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), SEQUENCE_TOKENS, END_ID)
+    pieces = packing.tokenize_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, END_ID)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
