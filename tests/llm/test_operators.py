@@ -114,6 +114,11 @@ def test_classifiers_rank_held_out_documents(spark, medium_dir):
     assert auc(scored["t"].to_numpy(), scored["toxic"].to_numpy()) > 0.9
 
 
+def test_words_have_forms_of_their_own():
+    words = [f"{a}{b}{c}" for a, b, c in product("bdfgklmnprst", "aeiou", "bdfgklmnprst")]
+    assert len(set(quality.WordForms().of(" ".join(words)).tolist())) > 0.98 * len(words)
+
+
 def test_held_out_rows_follow_the_checksum_of_their_key(spark):
     rows = spark.range(50).select("id", labelled.is_held_out(F.col("id")).alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["id"]).encode()) % 4 == 2) for r in rows)

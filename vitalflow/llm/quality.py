@@ -1,14 +1,12 @@
 """Document quality by random-indexing word vectors and a small neural network.
 
-Every word form has a fixed sparse random index vector. A form's word vector is the sum of
-the index vectors that stand beside it anywhere in the corpus, so forms used alike get
-vectors alike. A document is the pool of its words' vectors, which a two-layer network
+Every word has a fixed sparse random index vector. Its word vector is the sum of the index
+vectors that stand beside it anywhere in the corpus, so words used alike get vectors alike. A document is the pool of its words' vectors, which a two-layer network
 turns into a probability that is then calibrated by one temperature.
 """
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Iterator
 
@@ -19,10 +17,8 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.labelled import labelled_sample
 
-# Word forms are dealt to shape x stem buckets, so the vector table has a fixed size.
-SHAPES = 128
-STEMS = 32
-FORMS = SHAPES * STEMS
+# Words are hashed to so many forms, so the vector table has a fixed size.
+FORMS = 1 << 16
 DIMENSIONS = 32
 NONZERO = 2
 WINDOW = 2
@@ -38,13 +34,10 @@ BATCH = 128
 
 
 class WordForms(dict):
-    """Bucket of each word by its shape (case, trailing marks) and its letters."""
+    """Form of each word by the hash of the whole word."""
 
     def __missing__(self, word: str) -> int:
-        core = word.rstrip(string.punctuation)
-        case = "A" if core.isupper() and len(core) > 1 else "a" if core.isalpha() else "1" if core else "-"
-        shape = zlib.crc32(f"{case}{word[len(core):][:3]}".encode()) % SHAPES
-        form = shape * STEMS + zlib.crc32(core.lower().encode("utf-8", "replace")) % STEMS
+        form = zlib.crc32(word.encode("utf-8", "replace")) % FORMS
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = form
@@ -98,9 +91,9 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
         table = sums.reshape(-1, DIMENSIONS)[:FORMS]
         seen = np.flatnonzero(table.any(axis=1))
         if len(seen):
-            yield pd.DataFrame({"form": seen, "context": list(table[seen])})
+            yield pd.DataFrame({"form": seen, "context": list(table[seen].astype(np.float32))})
 
-    found = docs.select(text).mapInPandas(contexts, "form long, context array<double>")
+    found = docs.select(text).mapInPandas(contexts, "form long, context array<float>")
     added = found.groupBy("form").agg(F.array(*[F.sum(F.col("context")[i]) for i in range(DIMENSIONS)]).alias("context"))
     vectors = np.zeros((FORMS, DIMENSIONS), np.float32)
     for row in added.collect():
