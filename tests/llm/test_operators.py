@@ -11,12 +11,13 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from vitalflow.llm import components, fingerprints, html_text, labelled, mixing, near_dedup, packing, quality, ranks, sharding, token_counts, topk_search, toxicity
+from vitalflow.llm import components, fingerprints, html_text, labelled, mixing, near_dedup, packing, quality, ranks, sharding, text_words, token_counts, topk_search, toxicity
 from vitalflow.llm.bin_plan import plan_bins
 from vitalflow.sources.tables import read_table
 
@@ -220,10 +221,12 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs):
 
 
 def test_ids_of_odd_texts_are_those_of_the_whole_text():
-    tokenizer, words, rng = Tokenizer.from_file(BYTE_BPE), packing.WordIds(BYTE_BPE), random.Random(6)
+    tokenizer, rng = Tokenizer.from_file(BYTE_BPE), random.Random(6)
     parts = [*" \n\t\r\x0b\x1c\x1f\x85\xa0\u2003\u3000\u200b'!.-sx\u00e97\u0301", "  ", "   ", "'ll", "<|endoftext|>", "<|endo", "word", "\U0001f600", "\u0e01\u0e33"]
-    for text in [" " * 1_500_000, "a <|endoftext|> b<|endoftext|>", "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5_000))]:
-        assert words.of_text(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:99])
+    texts = [" " * 1_500_000, "a <|endoftext|> b<|endoftext|>", "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000))]
+    ids, edges = text_words.WordEncoder(BYTE_BPE).encode_texts(pa.array([*texts, None]))
+    for text, start, end in zip([*texts, ""], edges, edges[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:99])
 
 
 def test_bin_plans_are_complete_and_near_the_bound():

@@ -11,7 +11,6 @@ Spark then gives every piece its place by its rank among the pieces of its lengt
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,46 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vitalflow.llm.bin_plan import plan_bins
 from vitalflow.llm.ranks import bucket_count, hash_bucket, number_rows
+from vitalflow.llm.text_words import word_encoder
 from vitalflow.session import checkpointed
 
-# A byte-level BPE token holds a space only before other text or among white space, so
-# none reaches over these places and the words between them can be encoded one by one.
-WORD_START = re.compile(r"(?<=\S)(?= )")
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED = 64
 SEED = 7
 
 
-class WordIds(dict):
-    """Ids of each word, its leading space included, by a byte-level BPE tokenizer file,
-    as little-endian unsigned 32-bit numbers.
-
-    Strings of the file's special tokens have their own ids; none may hold a space."""
-
-    def __init__(self, tokenizer_file: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str | None) -> np.ndarray:
-        words = WORD_START.split(text or "")
-        ids = list(map(self.get, words))
-        if None in ids:
-            ids = [self[w] if i is None else i for w, i in zip(words, ids)]
-        return np.frombuffer(b"".join(ids), "<u4")
-
-
 def cut_starts(n_ids: int, capacity: int) -> range | list[int]:
     """Where the pieces of a document begin: only the first may be under ``capacity``."""
     first = (n_ids - 1) % capacity + 1
@@ -75,15 +43,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     ids as little-endian unsigned 32-bit numbers.
     """
     rows = docs.select(F.col(key), F.col(text))
-    encoders = []
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not encoders:
-            encoders.append(WordIds(tokenizer_file))
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
-            for i, value in enumerate(batch.column(1)):
-                doc = np.append(encoders[0].of_text(value.as_py()), np.array(end_id, "<u4"))
+            flat, edges = encoder.encode_texts(batch.column(1))
+            for i, (begin, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+                doc = np.append(flat[begin:end], np.array(end_id, "<u4"))
                 starts = cut_starts(len(doc), capacity)
                 for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(doc)])):
                     row.append(i)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm import fingerprints as prints
-from vitalflow.llm import html_text, mixing, near_dedup, packing, quality, sharding, token_counts, topk_search, toxicity
+from vitalflow.llm import html_text, lexicon_bpe, mixing, near_dedup, packing, quality, sharding, token_counts, topk_search, toxicity
 from vitalflow.llm.labelled import is_held_out
 from vitalflow.llm.ranks import next_below
 from vitalflow.session import checkpointed
@@ -98,6 +98,16 @@ def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def encoded_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text decoded from them."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    docs = read_table(spark, tables_dir, "documents")
+    lexicon = lexicon_bpe.build_lexicon(docs, file)
+    ids = docs.select("doc_id", lexicon_bpe.encode(F.col("text"), lexicon, file).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(F.encode(lexicon_bpe.decode(F.col("ids"), file), "UTF-8"), 256).alias("decoded_sha256"))
+
+
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
