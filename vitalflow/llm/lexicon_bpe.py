@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm.text_words import in_text_order, split_words, word_encoder
+from vitalflow.llm.text_words import bounded_slices, in_text_order, split_words, word_encoder
 from vitalflow.session import new_work_dir
 
 MOST_WORDS = 1 << 16
@@ -95,8 +95,8 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(word, n): how often each word, with the space before it, occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, _ = split_words(batch.column(0))
+        for texts in (whole.column(0)[part] for whole in batches for part in bounded_slices(whole.column(0))):
+            words, _ = split_words(texts)
             n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
             yield pa.RecordBatch.from_arrays([words.dictionary.cast(pa.binary()), pa.array(n)], ["word", "n"])
 
@@ -116,8 +116,13 @@ def _share_file(spark: SparkSession, content: bytes) -> str:
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, text: str = "text", most_words: int = MOST_WORDS) -> str:
     """Compile the ``most_words`` most frequent words of all texts with their ids; returns
-    the name of the file that executors fetch. Only these words reach the driver."""
-    frequent = count_words(docs, text).filter(F.octet_length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(most_words)
+    the name of the file that executors fetch.
+
+    Words rarer than one in 16 * ``most_words`` bytes are not considered, so no more than
+    16 * ``most_words`` words ever reach the driver, whatever the size of the corpus."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    common = (F.octet_length("word") <= LONGEST_WORD) & (F.col("n") * (16 * most_words) >= size)
+    frequent = count_words(docs, text).filter(common).orderBy(F.desc("n"), "word").limit(most_words)
     words = sorted(bytes(r["word"]) for r in frequent.select("word").collect())
     ids, counts = word_encoder(tokenizer_file).encode(pa.array(words, pa.large_binary()))
     lexicon = compile_words(words) | {"id_starts": np.concatenate([[0], np.cumsum(counts)]), "ids": ids}
@@ -138,8 +143,7 @@ def encode(text: Column, lexicon: str, tokenizer_file: str) -> Column:
     the tokenizer's own without truncation, padding or added special tokens. Null is an
     empty text. ``lexicon`` is what ``build_lexicon`` returned."""
 
-    @F.arrow_udf("binary")
-    def encode_texts(texts: pa.Array) -> pa.Array:
+    def encode_part(texts: pa.Array) -> pa.Array:
         encoder, known = word_encoder(tokenizer_file), _mapped(lexicon)
         words, firsts = split_words(texts)
         place = places_of(known, words.dictionary)
@@ -153,24 +157,30 @@ def encode(text: Column, lexicon: str, tokenizer_file: str) -> Column:
         ids, edges = in_text_order(words, firsts, np.concatenate([known["ids"].astype("<u4"), merged]), counts, starts)
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]).cast(pa.binary())
 
-    return encode_texts(text)
+    @F.arrow_udf("binary")
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.binary()), *(encode_part(texts[part]) for part in bounded_slices(texts))])
+
+    # Not to be computed again for every use of the ids.
+    return encode_texts.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that ids from ``encode`` stand for, special tokens included. Bytes that are
     no UTF-8 become U+FFFD; null gives an empty text."""
 
-    @F.arrow_udf("string")
-    def decode_ids(batch: pa.Array) -> pa.Array:
-        encoder = word_encoder(tokenizer_file)
-        numbers = batch.cast(pa.large_binary()).fill_null(b"")
+    def decode_part(part: pa.Array) -> pa.Array:
+        encoder, numbers = word_encoder(tokenizer_file), part.cast(pa.large_binary()).fill_null(b"")
         edges = np.frombuffer(numbers.buffers()[1], np.int64)[numbers.offset : numbers.offset + len(numbers) + 1] // 4
-        flat = np.frombuffer(numbers.buffers()[2] or b"", "<u4")[: edges[-1]]
-        data, ends = encoder.bytes_of(flat)
-        texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends[edges]), pa.py_buffer(data)])
+        data, ends = encoder.bytes_of(np.frombuffer(numbers.buffers()[2] or b"", "<u4")[edges[0] : edges[-1]])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends[edges - edges[0]]), pa.py_buffer(data)])
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
+    @F.arrow_udf("string")
+    def decode_ids(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.string()), *(decode_part(batch[part]) for part in bounded_slices(batch))])
+
     return decode_ids(ids)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.llm.bin_plan import plan_bins
 from vitalflow.llm.ranks import bucket_count, hash_bucket, number_rows
-from vitalflow.llm.text_words import word_encoder
+from vitalflow.llm.text_words import bounded_slices, word_encoder
 from vitalflow.session import checkpointed
 
 SEED = 7
@@ -45,7 +45,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     rows = docs.select(F.col(key), F.col(text))
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in bounded_slices(whole.column(1))):
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             flat, edges = encoder.encode_texts(batch.column(1))
             for i, (begin, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):

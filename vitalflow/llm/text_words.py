@@ -7,6 +7,7 @@ repeat: they are told apart in Arrow, and only distinct ones are encoded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -17,6 +18,8 @@ from tokenizers import Tokenizer
 SPACE = 32
 # Bytes of text that are encoded in one call.
 JOINED_BYTES = 1 << 14
+# Bytes of text whose words are told apart together, which bounds a task's memory.
+TEXT_BYTES = 1 << 24
 
 
 def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -30,6 +33,17 @@ def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(steps)
 
 
+def bounded_slices(texts: pa.Array, most_bytes: int = TEXT_BYTES) -> Iterator[slice]:
+    """The rows cut into slices of at most ``most_bytes`` of text, or a single row."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def _ends_in_text(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the character that ends before ``at`` is surely no white space.
 
