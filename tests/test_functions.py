@@ -62,3 +62,22 @@ def test_decimal_parsing(spark):
              "Infinity", "1d", "0x1p3", "1e400"]
     got = _one(spark, parse_decimal(F.col("t")), "t string", [(t,) for t in texts])
     assert got == [72.0, 88.0, 12.0, 0.0, -3.0, 0.5] + [None] * 11
+
+
+def test_wall_clock_and_profile_do_not_depend_on_the_session_zone(spark, small_dir):
+    """Both hours at the end of summer time stay apart, and jobs give the same rows."""
+    from vitalflow.functions import wall_clock_utc
+    from vitalflow.plans import cohort
+
+    zone, seen = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            times = spark.createDataFrame([("2024-11-03T05:30:00Z",), ("2024-11-03T06:30:00Z",), ("1905-03-01T00:00:00.000001Z",), (None,)], "t string")
+            clock = [str(r[0]) for r in times.select(wall_clock_utc(F.col("t").cast("timestamp")).cast("string")).collect()]
+            assert clock == ["2024-11-03 05:30:00", "2024-11-03 06:30:00", "1905-03-01 00:00:00.000001", "None"]
+            ages = cohort.patient_age_job(spark, small_dir)
+            seen.append((cohort.cohort_profile_job(spark, small_dir).collect(), sorted(map(str, ages.withColumn("latest_obs_date", F.col("latest_obs_date").cast("string")).collect()))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1]

@@ -133,11 +133,11 @@ def test_feed_in_several_files_streams_whole_and_restarts_part_way(spark, small_
     messages.repartition(5, "offset").write.parquet(folder)
     first = f"{root}/first"
     query = (FD.decode_json(stream_source(spark, "parquet", folder, {"maxFilesPerTrigger": 1})).writeStream.format("parquet")
-             .option("checkpointLocation", f"{Layout(first).checkpoint('bronze')}").start(Layout(first).table("bronze")))
+             .option("checkpointLocation", f"{Layout(first).checkpoint('bronze')}").trigger(processingTime="1 hour").start(Layout(first).table("bronze")))
     while not query.lastProgress:
         query.awaitTermination(0.1)
     query.stop()
-    assert 0 < read_layer(spark, Layout(first), "bronze").count() <= total
+    assert 0 < read_layer(spark, Layout(first), "bronze").count() < total
     layout = run_medallion(spark, stream_source(spark, "parquet", folder), None, first, dt.date(2024, 2, 1), layers=LAYERS[:2])
     assert Counter(read_layer(spark, layout, "silver").collect()) == Counter(SC.silver_table_job(spark, small_dir, dt.date(2024, 2, 1)).collect())
 
@@ -155,6 +155,41 @@ def test_warehouse_target_replaces_a_retried_batch(spark):
     assert [len(rows) for rows in table.values()] == [4] and all(r["batch_id"] == 0 for r in table[0])
 
 
+def test_scoring_job_loads_a_retried_batch_once(spark, small_dir):
+    """A serving batch whose commit is lost is loaded again and replaces itself in a
+    warehouse, for which a dictionary stands in."""
+    from vitalflow.plans.training import training_run
+
+    table, loads = {}, []
+
+    def replace_batch(rows, batch_id):
+        loads.append(batch_id)
+        table[batch_id] = rows.collect()
+
+    root = new_work_dir(spark, "retried")
+    messages = stream_source(spark, "parquet", f"{small_dir}/feed_messages.parquet")
+    model = training_run(spark, small_dir).model_path
+    layout = run_medallion(spark, messages, model, root, dt.date(2024, 2, 1), replace_batch=replace_batch)
+    commit = f"{layout.checkpoint('serving')}/commits/0".replace("file:", "")
+    os.remove(commit)
+    os.remove(commit.replace("/0", "/.0.crc"))
+    run_medallion(spark, messages, model, root, dt.date(2024, 2, 1), replace_batch=replace_batch)
+    rows = [r for batch in table.values() for r in batch]
+    assert loads.count(0) == 2 and len(rows) == read_layer(spark, layout, "gold").count()
+
+
+def test_equal_training_rows_are_numbered_in_many_tasks(spark):
+    from vitalflow.operators.ranks import number_in_order
+
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("1.0 as label", "id % 2 as x").withColumn("_row", F.monotonically_increasing_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few
+    try:
+        tasks = number_in_order(rows, ["label", "x", "_row"], "n").withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(t["count"] for t in tasks) < 10_000
+
+
 def test_forest_ignores_the_shuffle_setting(spark, learnable):
     before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
     for n in ("3", "11"):

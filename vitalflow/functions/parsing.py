@@ -30,4 +30,5 @@ def parse_date(text: Column) -> Column:
 
 def wall_clock_utc(ts: Column) -> Column:
     """A zoned timestamp -> its wall-clock time in UTC, without zone, in any session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: the session's local time skips or repeats an hour in some zones.
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(ts) * F.expr("INTERVAL '0.000001' SECOND")

@@ -122,9 +122,10 @@ def exam_pivot(numeric_obs: DataFrame, measures: Sequence[Measure] = MEASURES) -
     return wide.withColumnsRenamed({column_name(m.description): m.feature_name for m in measures})
 
 
-def latest_exam_dates(pivot: DataFrame) -> DataFrame:
-    """Greatest exam DATE per PATIENT."""
-    return pivot.groupBy("PATIENT").agg(F.max("DATE").alias("latest_exam_date"))
+def latest_exam_dates(exams: DataFrame) -> DataFrame:
+    """Greatest exam DATE per PATIENT, of exams or of their single numeric observations.
+    Rows without a date are no exams."""
+    return exams.where(F.col("DATE").isNotNull()).groupBy("PATIENT").agg(F.max("DATE").alias("latest_exam_date"))
 
 
 def latest_observation_dates(observations: DataFrame) -> DataFrame:

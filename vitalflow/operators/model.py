@@ -91,9 +91,10 @@ def fit_forest(
     so equal rows spread over all of them. The forest's per-partition bootstrap draws, and
     hence the model, depend only on the data, the seed and ``partitions``.
     """
+    # The last column only tells equal rows apart, so that they are numbered in many tasks.
     names = model_input_columns(measures)
     inputs = [_quoted(c) for c in [label, *names]]
-    numbered = number_in_order(rows.select(*inputs), inputs, "_number")
+    numbered = number_in_order(rows.select(*inputs, F.monotonically_increasing_id().alias("_row")), [*inputs, "_row"], "_number").drop("_row")
     stable = numbered.repartitionById(partitions, (F.col("_number") % partitions).cast("int")).sortWithinPartitions("_number")
     forest = RandomForestClassifier(
         featuresCol=_VECTOR,

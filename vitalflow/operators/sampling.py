@@ -205,15 +205,16 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
 
 
 def _projection_pairs(vectors: DataFrame, label: str, features: str, directions: list[list[float]],
-                      window: int) -> DataFrame:
+                      window: int, probes: DataFrame | None = None) -> DataFrame:
     """(label, _pf, features) pairs of vectors within ``window`` positions of each other
-    along any of the directions, within the class."""
+    along any of the directions, within the class; ``_pf`` is one of ``probes`` if given."""
     parts = []
     offsets = F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])
     for direction in directions:
         projected = vectors.select(label, features, _dot(F.col(features), direction).alias("_p"))
         ranked = checkpointed(number_in_order(projected, [label, "_p", features], "_pos").drop("_p"))
-        near = ranked.select(label, F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
+        asked = ranked if probes is None else ranked.join(probes.select(label, features), [label, features], "left_semi")
+        near = asked.select(label, F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
         parts.append(near.join(ranked, [label, "_pos"], "inner").select(label, "_pf", features))
     pairs = parts[0]
     for part in parts[1:]:
@@ -297,6 +298,14 @@ def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features
     return _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
 
 
+def _join_by_vector(drawn: DataFrame, known: DataFrame, id_col: str, vector: list[str], how: str) -> DataFrame:
+    """Join drawn rows with what is known of their vector. A vector that most rows share is
+    dealt out to several tasks, each with its own copy of the one row in ``known``."""
+    copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ID_SALTS - 1))))
+    salted = drawn.withColumn("_salt", F.pmod(F.xxhash64(id_col, "_j"), F.lit(ID_SALTS)).cast("int"))
+    return salted.join(copies, [*vector, "_salt"], how).drop("_salt")
+
+
 def smote(
     train: DataFrame,
     id_col: str = "Id",
@@ -335,9 +344,8 @@ def smote(
     copies = marked.join(plan, label, "inner").withColumn(
         "_n", (F.floor(F.col("deficit") / F.col("m")) + F.when(F.col("_extra"), 1).otherwise(0)).cast("int")
     ).where(F.col("_n") > 0)
-    drawn = copies.select(
-        id_col, label, features, "k_total", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j")
-    ).join(vectors.select(label, features, "c"), [label, features], "inner")
+    copied = copies.select(id_col, label, features, "k_total", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j"))
+    drawn = _join_by_vector(copied, vectors.select(label, features, "c"), id_col, [label, features], "inner")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(1)), F.greatest(F.col("k_total"), F.lit(1)))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(2)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     # The first picks are the vector's own other copies, for which y = x; ``_away`` counts
@@ -352,7 +360,7 @@ def smote(
     else:
         directions = _directions(vectors, features, search.projection_count(), seed)
         if search.exact:
-            pairs = _projection_pairs(vectors, label, features, directions, search.side_window())
+            pairs = _projection_pairs(vectors, label, features, directions, search.side_window(), probes)
             first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
             orthogonal = directions[: min(PRINCIPAL, len(directions[0]))]
             found = _exact_entries(vectors, probes, first, orthogonal, label, features)
@@ -363,7 +371,7 @@ def smote(
         near = found.groupBy(label, F.col("_pf").alias(features)).agg(
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "nf"))), lambda e: e["nf"]).alias("_near"))
         chosen = F.get("_near", (F.col("_away") % F.size("_near")).cast("int"))
-        away = drawn.join(near, [label, features], "left").withColumn(
+        away = _join_by_vector(drawn, near, id_col, [label, features], "left").withColumn(
             "_y", F.when((F.col("k_total") > 0) & (F.col("_away") >= 0), F.coalesce(chosen, F.col(features))).otherwise(F.col(features)))
     synthetic = away.select(
         F.lit(None).cast("string").alias(id_col),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalflow.functions import wall_clock_utc
 from vitalflow.operators import cohort as C
 from vitalflow.operators.measures import load_measures
 from vitalflow.plans.settings import SNAPSHOT_AS_OF
@@ -57,7 +58,7 @@ def exam_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_exam_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     observations = read_table(spark, tables_dir, "observations")
-    return C.latest_exam_dates(C.exam_pivot(C.numeric_observations(observations)))
+    return C.latest_exam_dates(C.numeric_observations(observations))
 
 
 def latest_observation_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def cohort_profile_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_O
                        min_valid: int = C.MIN_VALID_FEATURES) -> DataFrame:
     """Data-quality counts of one preparation run, in one row, from a single pass over the
     observations: those that name no patient come along as rows without an Id."""
-    exam_date = F.col("latest_exam_date").cast("timestamp_ntz")
+    exam_date = wall_clock_utc(F.col("latest_exam_date"))
     flags = {
         "patients": F.lit(True),
         "no_observation": ~F.col("has_observation"),

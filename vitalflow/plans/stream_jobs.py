@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder of tables: train (or reuse) the model, then stream the
+"""Streaming jobs over a folder of tables: train the model, then stream the
 recorded feed through all layers from its earliest message."""
 
 from __future__ import annotations

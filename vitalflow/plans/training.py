@@ -94,9 +94,12 @@ def train_and_evaluate(
     masked: bool = False,
     measures=None,
     exact_neighbours: bool = True,
+    partitions: int = MD.FOREST_PARTITIONS,
 ) -> TrainingRun:
     """The whole training job. ``masked`` reproduces the original mode in which gender and
-    every measure are constants; it is off by default."""
+    every measure are constants; it is off by default. The forest is fitted on
+    ``partitions`` partitions: a large cluster passes a multiple of its cores. The same
+    number gives the same model on any cluster."""
     training = checkpointed(training)
     features = checkpointed(assemble_training_features(training, masked, measures))
     split = checkpointed(SM.stratified_split(training.select("Id", "is_ill"), "Id", "is_ill", test_fraction, seed))
@@ -104,7 +107,7 @@ def train_and_evaluate(
     train = parts.where(~F.col("is_test")).drop("is_test")
     test = parts.where(F.col("is_test")).drop("is_test")
     balanced = checkpointed(SM.smote(train, "Id", "label", "features", k, seed, SM.NeighbourSearch(exact=exact_neighbours)))
-    model = MD.fit_forest(MD.array_to_inputs(balanced), "label", seed)
+    model = MD.fit_forest(MD.array_to_inputs(balanced), "label", seed, partitions=partitions)
     MD.save_model(model, model_path)
     scored = MD.predict(model, MD.array_to_inputs(test))
     predictions = checkpointed(scored.select("Id", F.col("label").cast("int").alias("is_ill"), "prediction"))
@@ -235,6 +238,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="processing date (YYYY-MM-DD); default today")
     parser.add_argument("--masked", action="store_true", help="train on constant gender and measures")
     parser.add_argument("--neighbours", choices=["exact", "approximate"], default="exact", help="search for SMOTE neighbours")
+    parser.add_argument("--partitions", type=int, default=MD.FOREST_PARTITIONS, help="partitions to fit the forest on, such as twice the cluster's cores")
     args = parser.parse_args(argv)
     from vitalflow.session import build_session
 
@@ -242,7 +246,7 @@ def main(argv: list[str] | None = None) -> None:
     measures = load_measures(read_table(spark, args.tables, "measures"))
     training = prepare_training_table_job(spark, args.tables, args.as_of)
     run = train_and_evaluate(training, args.model, seed=args.seed, masked=args.masked, measures=measures,
-                             exact_neighbours=args.neighbours == "exact")
+                             exact_neighbours=args.neighbours == "exact", partitions=args.partitions)
     print("Class counts before the split:")
     run.label_counts.show()
     print("Class counts after resampling (training part):")

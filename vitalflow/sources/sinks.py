@@ -32,19 +32,23 @@ def serving_sink(stream: DataFrame, target: str, checkpoint: str, fmt: str = "pa
 
     File targets are written per batch into ``<target>/batch_id=<id>`` with overwrite, so
     a batch retried after a failure replaces its own earlier rows instead of adding them
-    again. For any other target (a warehouse table, JDBC) the caller passes
+    again; a Delta table replaces the rows of that ``batch_id`` in one transaction. For any
+    other target (a warehouse table, JDBC) the caller passes
     ``replace_batch(rows, batch_id)``, which writes rows that carry their ``batch_id``
     after deleting those already there with the same one. Without it such targets are
     appended to and a retried batch repeats its rows.
     """
     opts = dict(options or {})
-    file_formats = {"parquet", "orc", "json", "csv", "avro", "text", "delta"}
+    file_formats = {"parquet", "orc", "json", "csv", "avro", "text"}
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if replace_batch is not None:
             replace_batch(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
         elif fmt in file_formats:
             batch.write.format(fmt).options(**opts).mode("overwrite").save(f"{target.rstrip('/')}/batch_id={batch_id}")
+        elif fmt == "delta":
+            rows = batch.withColumn("batch_id", F.lit(batch_id)).write.format(fmt).partitionBy("batch_id").options(**opts)
+            rows.mode("overwrite").option("replaceWhere", f"batch_id = {batch_id}").save(target)
         else:
             batch.withColumn("batch_id", F.lit(batch_id)).write.format(fmt).options(**opts).mode("append").save()
 

@@ -21,7 +21,8 @@ Run as a job::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class Layout:
 
 
 LAYERS = ("bronze", "silver", "gold", "serving")
+ReplaceBatch = Callable[[DataFrame, int], None]
 
 
 def bronze_stream(messages: DataFrame) -> DataFrame:
@@ -72,8 +74,9 @@ def _layer_input(spark: SparkSession, layout: Layout, layer: str, schema, max_fi
 
 def start_layer(spark: SparkSession, layer: str, layout: Layout, source: DataFrame | None = None, model=None,
                 as_of=None, trigger: dict | None = None, max_files: int | None = None,
-                serving_format: str = "parquet", serving_options: dict | None = None) -> StreamingQuery:
-    """Start one layer's query; bronze needs ``source``, gold needs ``model``."""
+                serving_format: str = "parquet", serving_options: dict | None = None, replace_batch: ReplaceBatch | None = None) -> StreamingQuery:
+    """Start one layer's query; bronze needs ``source``, gold needs ``model``. Serving rows
+    go to a table under the root, or wherever ``replace_batch`` writes them."""
     if layer == "bronze":
         return layer_sink(bronze_stream(source), layout.table("bronze"), layout.checkpoint("bronze"), trigger=trigger)
     if layer == "silver":
@@ -84,7 +87,7 @@ def start_layer(spark: SparkSession, layer: str, layout: Layout, source: DataFra
         return layer_sink(gold_stream(silver, model), layout.table("gold"), layout.checkpoint("gold"), trigger=trigger)
     gold = _layer_input(spark, layout, "gold", GOLD_SCHEMA, max_files)
     return serving_sink(FD.serving_projection(gold), layout.table("serving"), layout.checkpoint("serving"),
-                        fmt=serving_format, options=serving_options, trigger=trigger)
+                        fmt=serving_format, options=serving_options, trigger=trigger, replace_batch=replace_batch)
 
 
 def ensure_layer_tables(spark: SparkSession, layout: Layout) -> None:
@@ -99,21 +102,27 @@ def ensure_layer_tables(spark: SparkSession, layout: Layout) -> None:
 
 def run_medallion(spark: SparkSession, source: DataFrame, model_path: str | None, root: str, as_of=None,
                   available_now: bool = True, serving_format: str = "parquet",
-                  serving_options: dict | None = None, layers: Sequence[str] = LAYERS) -> Layout:
+                  serving_options: dict | None = None, layers: Sequence[str] = LAYERS, replace_batch: ReplaceBatch | None = None) -> Layout:
     """Run the four layers, or the first few; only gold needs the model. With ``available_now`` each layer drains everything available
-    in order and stops (a bounded run); otherwise all four run continuously until stopped."""
+    in order and stops (a bounded run); otherwise all four run continuously until stopped.
+
+    ``replace_batch(rows, batch_id)`` loads serving rows into a target that is no file
+    table, such as a warehouse: it deletes what the target holds of that batch and writes
+    the rows, so that a batch retried after a failure is there once."""
     layout = Layout(root)
     model = MD.load_model(model_path, spark) if "gold" in layers else None
     ensure_layer_tables(spark, layout)
     if available_now:
         for layer in layers:
             query = start_layer(spark, layer, layout, source, model, as_of, {"availableNow": True},
-                                serving_format=serving_format, serving_options=serving_options)
+                                serving_format=serving_format, serving_options=serving_options, replace_batch=replace_batch)
             query.awaitTermination()
         return layout
-    queries = [start_layer(spark, layer, layout, source, model, as_of, serving_format=serving_format,
-                           serving_options=serving_options) for layer in layers]
+    queries: list[StreamingQuery] = []
     try:
+        for layer in layers:
+            queries.append(start_layer(spark, layer, layout, source, model, as_of, serving_format=serving_format,
+                                       serving_options=serving_options, replace_batch=replace_batch))
         spark.streams.awaitAnyTermination()
     finally:
         for q in queries:
@@ -137,6 +146,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="processing date; default today")
     parser.add_argument("--serving-format", default="parquet")
     parser.add_argument("--serving-option", action="append", default=[], help="serving target option key=value")
+    parser.add_argument("--serving-writer", default=None, metavar="MODULE:FUNCTION",
+                        help="function of (rows, batch_id) that replaces a batch in a warehouse")
     parser.add_argument("--available-now", action="store_true", help="drain what is available and stop")
     args = parser.parse_args(argv)
     from vitalflow.session import build_session
@@ -148,7 +159,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         source = stream_source(spark, args.source_format, args.source_path, options)
     run_medallion(spark, source, args.model, args.root, args.as_of, available_now=args.available_now,
-                  serving_format=args.serving_format, serving_options=dict(kv.split("=", 1) for kv in args.serving_option))
+                  serving_format=args.serving_format, serving_options=dict(kv.split("=", 1) for kv in args.serving_option),
+                  replace_batch=pkgutil.resolve_name(args.serving_writer) if args.serving_writer else None)
 
 
 if __name__ == "__main__":
