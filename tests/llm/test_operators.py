@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -69,6 +70,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, bits):
     assert sorted(r["doc_id"] for r in kept.filter("doc_id is not null").collect()) == sorted(set(want.values()))
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    rows = [(1, "a b c d e", 1), (1, "a b c d e", 2), (2, "a b c d e", 3), (None, "a b c d e", 4), (None, "only keyless rows", 5), (None, "only keyless rows", 6),
+            (None, "another keyless text", 7), (3, None, 8), (4, "", 9), (5, "one of its own", 10), (5, "the key again", 11)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept_id int")
+    got = near_dedup.drop_near_duplicates(df, 3, 2)
+    assert got.columns == df.columns
+    assert sorted((str(r["doc_id"]), r["text"] or "") for r in got.collect()) == sorted([
+        ("1", "a b c d e"), ("None", "only keyless rows"), ("None", "another keyless text"), ("3", ""), ("5", "one of its own"), ("5", "the key again")])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(60)] + [(1000 + i, 500) for i in range(1, 40)]
     got = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -201,6 +212,12 @@ def test_shards_are_even_and_share_the_mixture(spark):
     assert (shares.max(axis=1) - shares.min(axis=1)).max() <= 2
 
 
+def test_rows_of_many_small_sources_spread_over_all_shards(spark):
+    rows = spark.range(24_000).selectExpr("id as doc_id", "case when id < 8000 then concat('own', id) else 'large' end as source")
+    small = sharding.interleave_into_shards(rows, 20).filter("source != 'large'").groupBy("shard").count().collect()
+    assert len(small) == 20 and all(300 < r["count"] < 500 for r in small)
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(docs):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     pieces = packing.tokenize_pieces(docs.filter("doc_id is not null"), BYTE_BPE, 64, 2, with_ids=True)
@@ -282,6 +299,33 @@ def test_html_keeps_blocks_of_links_in_an_article():
     assert html_text.main_text(page).split("\n\n") == ["Title", "Text.", *(f"Source {i}" for i in range(4)), "More.", "Last"]
 
 
+@pytest.mark.parametrize("part", ['<h2 id="related-work">Kept.</h2>', '<section id="search-methods"><p>Kept.</p></section>', '<p class="social-history">Kept.</p>',
+                                  '<h3 id="comments">Kept.</h3>', '<p class="notice">Kept.</p>', '<div class="menu-engineering">Kept.</div>'])
+def test_html_keeps_article_parts_named_after_their_topic(part):
+    assert html_text.main_text(f"<article><p>Before.</p>{part}<p>After.</p></article>") == "Before.\n\nKept.\n\nAfter."
+
+
+def test_html_leaves_marked_parts_of_an_article_out():
+    parts = '<div class="share-buttons">A</div><ul class="box related-posts"><li>B</ul><div role="complementary">C</div><div class="ad">D</div>'
+    assert html_text.main_text(f"<article><p>Text.</p>{parts}</article>") == "Text."
+
+
+def test_html_without_marks_keeps_title_and_end():
+    text = "A paragraph that is long enough to be taken for the article of a page without any marks at all."
+    links = "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(5))
+    page = f"<ul>{links}</ul><h1><a href=/t>Title</a></h1><p>{text}</p><ul>{links}</ul><p>The end.</p><ul>{links}</ul>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", text, *(f"Link {i}" for i in range(5)), "The end."]
+
+
+@pytest.mark.parametrize("part", ["a<b c ", "<!", "<a \"", "<div class=a ", "<div class='", "<p class=ad>", "</p>", "<!--", "<script>", "&", "<div>"])
+def test_html_time_grows_with_the_length(part):
+    """Made-up broken markup of a megabyte, alone, in a tag and with an end."""
+    for page in (part * (1_000_000 // len(part)), f"<div {part * (1_000_000 // len(part))}>", part * (1_000_000 // len(part)) + ">\"'>"):
+        start = time.process_time()
+        html_text.main_text(page)
+        assert time.process_time() - start < 5
+
+
 def test_html_long_comments_do_not_replace_a_short_article():
     comments = f'<section id="comments"><article><p>{"A reader writes more. " * 20}</p></article></section>'
     for page in ("<article><p>Short.</p>{}</article>", "<article><p>Short.</p></article>{}", f"<div><p>{'Short. ' * 15}</p></div>{{}}"):

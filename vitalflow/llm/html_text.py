@@ -1,11 +1,11 @@
 """Main text of HTML pages by line-block distribution.
 
 Markup is stripped so that every block element leaves one line. The text lengths of the
-lines, link text not counted, are summed over a sliding window: where the sum surges the
-article begins, where it dives to nothing the article ends, and the lines in between are
-kept. On pages that mark their article all its lines are kept, links too. Menus, headers,
+lines are summed over a sliding window: where the sum surges the article begins, where it
+dives to nothing for good the article ends, and the lines in between are kept. Link text
+does not count, except in headings and on pages that mark their article. Menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments, as their elements are
-marked, are left out.
+marked, are left out before. The time for a page grows with its length, however broken it is.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ WINDOW = 3
 # Characters in a window that start an article on pages that do not mark one.
 SURGE = 86
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL)
+TAG_NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
+TAG_REST = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]*))?""")
 # Elements whose content is no markup; each ends only at its own end tag.
 RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
        for name in ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")}
@@ -34,23 +36,90 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 LEFT_OUT = {"head", "nav", "footer", "aside", "form", "noscript", "template", "svg", "button", "select", "dialog", "menu", "object", "canvas", "audio", "video"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Blocks that hold text; their ids and classes tell what the text is about.
+TEXT_BLOCKS = HEADINGS | {"p", "li", "blockquote", "pre", "dt", "dd", "td", "th", "figcaption", "caption", "summary"}
 # Words in class, id or role that mark such parts on other elements.
-MARKS = re.compile(
-    r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|"""
-    r"""banners?|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|footers?|cookies?|consent|notices?|comments?|respond|disqus|shar(?:e|ing)|social|"""
-    r"""related|recommended|newsletter|subscribe|popups?|modals?|complementary|contentinfo|search)(?![a-z])""", re.IGNORECASE)
-COMMENTS = re.compile(r"""(?<![a-z])(?:comments?|respond|disqus)(?![a-z])""", re.IGNORECASE)
-# A header inside an article holds its title; elsewhere it is the page's.
-PAGE_HEADER = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:headers?|masthead)(?![a-z])""", re.IGNORECASE)
+COMMENT_WORDS = {"comment", "comments", "respond", "disqus"}
+MARKED_WORDS = COMMENT_WORDS | {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsor", "sponsors", "sponsored", "promo", "promos", "promotion",
+    "promotions", "banner", "banners", "sidebar", "sidebars", "menu", "menus", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "footers",
+    "cookie", "cookies", "consent", "notice", "notices", "share", "sharing", "social", "related", "recommended", "newsletter", "subscribe", "popup", "popups",
+    "modal", "modals", "complementary", "contentinfo", "search"}
+HEADER_WORDS = {"header", "headers", "masthead"}
+# Words that may follow: related-posts is a marked part, related-work is not.
+PART_WORDS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "container", "content", "form", "icons", "inner", "items", "links", "list", "main", "media",
+    "outer", "panel", "posts", "section", "signup", "slot", "thread", "top", "unit", "widget", "wrap", "wrapper"}
+
+
+def attributes(marks: str) -> dict[str, str]:
+    """The attributes of a start tag; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for attribute in ATTRIBUTE.finditer(marks):
+        found.setdefault(attribute[1].lower(), (attribute[2] or "").strip("\"'"))
+    return found
+
+
+def is_marked(token: str, words: set[str]) -> bool:
+    """Whether a class, id or role names such a part, alone or with words for parts."""
+    first, *others = re.split(r"[-_]+", token.lower())
+    return first in words and all(w in words or w in PART_WORDS or w in MARKED_WORDS or w.isdigit() for w in others)
 
 
 def left_out(name: str, marks: str, articles: int) -> bool:
     """Whether an element is no part of the article it stands in or beside."""
     if name in ("html", "body") or name in ARTICLE and articles == 0:
         return False
-    if name in LEFT_OUT or marks and MARKS.search(marks):
+    if name in LEFT_OUT or name == "header" and articles == 0:
         return True
-    return articles == 0 and (name == "header" or bool(marks and PAGE_HEADER.search(marks)))
+    if not marks or name in TEXT_BLOCKS and articles or name in INLINE:
+        return False
+    found = attributes(marks)
+    names = f"{found.get('class', '')} {found.get('role', '')}".split()
+    if articles:
+        # Ids inside an article are often made from its headings.
+        return any(is_marked(n, MARKED_WORDS) for n in names) or found.get("id", "").lower() in COMMENT_WORDS
+    if name not in TEXT_BLOCKS:
+        names += found.get("id", "").split()
+    return any(is_marked(n, MARKED_WORDS) or is_marked(n, HEADER_WORDS) for n in names)
+
+
+def are_comments(marks: str) -> bool:
+    found = attributes(marks)
+    return any(is_marked(n, COMMENT_WORDS) for n in f"{found.get('class', '')} {found.get('id', '')}".split())
+
+
+class Tags:
+    """Finds the tags of a page one after the other.
+
+    A tag ends at the first ``>`` outside quotes. Once a quote is never closed, quotes no
+    longer count, and once no ``>`` is left, the rest is text; so no part is read again
+    and again."""
+
+    def __init__(self, page: str):
+        self.page, self.quotes = page, True
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """(start, end, is an end tag, name, attributes) of the next tag from ``at`` on;
+        comments and declarations have no name."""
+        page = self.page
+        while (start := page.find("<", at)) >= 0:
+            if page.startswith("<!--", start):
+                end = page.find("-->", start + 4)
+                return start, end + 3 if end >= 0 else len(page), False, "", ""
+            name = TAG_NAME.match(page, start + 1)
+            if name or page.startswith(("<!", "<?"), start):
+                rest = TAG_REST.match(page, name.end()) if name and self.quotes else None
+                end = rest.end() if rest else page.find(">", start) + 1
+                if not end:
+                    return None
+                if not name:
+                    return start, end, False, "", ""
+                self.quotes = rest is not None
+                return start, end, page[start + 1] == "/", name[1].lower(), page[name.end() : end - 1]
+            at = start + 1
+        return None
 
 
 class Part:
@@ -60,7 +129,7 @@ class Part:
         self.around = around
         # A class or id may only mention a marked word, and a form may span the page.
         self.may_enclose = (name not in LEFT_OUT or name == "form") and (around is None or around.may_enclose)
-        self.comments = bool(marks and COMMENTS.search(marks)) or around is not None and around.comments
+        self.comments = are_comments(marks) or around is not None and around.comments
         self.kept = False
         self.length = 0
 
@@ -94,12 +163,13 @@ def all_lines(page: str) -> list[Line]:
     article: Article | None = None
     part: Part | None = None
     articles = at = 0
-    in_link = False
+    in_link = in_heading = False
+    tags = Tags(page)
 
     def add(text: str) -> None:
         texts = pieces.setdefault(part, [[], 0])
         texts[0].append(text)
-        texts[1] += len(text) if in_link else 0
+        texts[1] += len(text) if in_link and not in_heading else 0
 
     def end_block() -> None:
         nonlocal in_link
@@ -117,11 +187,11 @@ def all_lines(page: str) -> list[Line]:
         while len(opened) > place:
             places[opened.pop()[0]].pop()
 
-    while tag := TAG.search(page, at):
-        ends, name, marks = bool(tag[1]), (tag[2] or "").lower(), tag[3] or ""
-        if tag.start() > at:
-            add(page[at : tag.start()])
-        at = tag.end()
+    while tag := tags.after(at):
+        start, end, ends, name, marks = tag
+        if start > at:
+            add(page[at:start])
+        at = end
         if not name:
             continue
         if opened and opened[-1][0] == "p" and name not in INLINE:
@@ -142,6 +212,7 @@ def all_lines(page: str) -> list[Line]:
             in_link = not ends
         elif name not in INLINE:
             end_block()
+            in_heading = name in HEADINGS and not ends
         if name in VOID or marks.endswith("/") and name not in ARTICLE:
             continue
         if not ends and left_out(name, marks, articles):
@@ -195,31 +266,32 @@ def text_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
     return [(line.text, line.length) for line in rest if line.article or not marked], marked
 
 
-def between_surge_and_dive(lengths: list[int], surge: int) -> list[bool]:
-    """Which lines lie in a stretch where the window sum, between two dives to zero,
-    surges over ``surge``."""
-    keep = [False] * len(lengths)
-    start, highest = None, 0
-    for i in range(len(lengths) + 1):
+def surge_and_dive(lengths: list[int], surge: int = SURGE) -> tuple[int, int]:
+    """Where the article begins and ends, by the text lengths of its lines.
+
+    It begins with the first stretch, between two dives of the window sum to zero, in which
+    the sum surges over ``surge``; without any, with the first text. It ends where the sum
+    dives to zero for good, so shorter stretches that follow belong to it."""
+    last = max((i for i, length in enumerate(lengths) if length), default=-1)
+    start, first = None, None
+    for i in range(last + 1):
         ahead = sum(lengths[i : i + WINDOW])
-        if start is None and ahead and lengths[i]:
-            start, highest = i, 0
-        if start is not None:
-            highest = max(highest, ahead)
-            if not ahead:
-                keep[start:i] = [highest > surge] * (i - start)
-                start = None
-    return keep
+        if not ahead:
+            start = None
+        elif start is None and lengths[i]:
+            start = i
+            first = i if first is None else first
+        if start is not None and ahead > surge:
+            return start, last + 1
+    return first or 0, last + 1
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks joined by an empty line; empty for pages without text."""
     lines, marked = text_lines(page or "")
-    lengths = [length for _, length in lines]
-    keep = [True] * len(lines) if marked else between_surge_and_dive(lengths, SURGE)
-    if not any(keep):
-        keep = between_surge_and_dive(lengths, 0)
-    return "\n\n".join(text for (text, _), kept in zip(lines, keep) if kept)
+    # Links within a marked article are part of it.
+    start, end = surge_and_dive([len(text) if marked else length for text, length in lines])
+    return "\n\n".join(text for text, _ in lines[start:end] or lines)
 
 
 def extract_text(page: Column) -> Column:

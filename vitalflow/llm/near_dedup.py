@@ -80,6 +80,15 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return met.filter(near).select(F.greatest("fp", "hub").alias("a"), F.least("fp", "hub").alias("b")).distinct()
 
 
+def _rooted(docs: DataFrame, shingle_words: int, max_bits: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """(id, content, fp) of every row and (fp, first, root) of every distinct fingerprint:
+    its smallest id and the fingerprint that names its group."""
+    marked = checkpointed(docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("content"), simhash(F.col(text), shingle_words).alias("fp")))
+    distinct = checkpointed(marked.groupBy("fp").agg(F.min("id").alias("first")))
+    roots = connected_components(near_links(distinct, max_bits))
+    return marked, distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fingerprint, component_id) for every row of ``docs``.
 
@@ -89,22 +98,39 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int, ke
     equal texts share a group, also if they repeat a key or have none; a group in which
     no row has a key gets a null component_id. Other columns of ``docs`` are not read.
     """
-    marked = checkpointed(docs.select(F.col(key).alias("id"), simhash(F.col(text), shingle_words).alias("fp")))
-    distinct = checkpointed(marked.groupBy("fp").agg(F.min("id").alias("first")))
-    roots = connected_components(near_links(distinct, max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    marked, rooted = _rooted(docs, shingle_words, max_bits, key, text)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select(
         F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), BITS // 4, "0")).alias("fingerprint"), "component_id")
 
 
+def _free_name(name: str, taken: list[str]) -> str:
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of smallest key.
+    """``docs`` with exactly one row of each near-duplicate group, one of the smallest key.
 
-    Rows that repeat the kept key stay together; rows without a key are kept only if
-    their group has no key at all. All columns are returned as they were.
+    A row without a key is kept only if no row of its group has one. Of rows that repeat
+    both key and text any one is kept. All columns are returned as they were, whatever
+    their names.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, key, text)
-    kept = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
+    marked, rooted = _rooted(docs, shingle_words, max_bits, key, text)
+    least = marked.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "content")).alias("row"))
+    kept = least.join(rooted, "fp").groupBy("root").agg(F.min("row").alias("row")).select("row.id", "row.content")
+    repeated = marked.groupBy("id", "content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    id_name, content_name = (_free_name(n, docs.columns) for n in ("kept_id", "kept_content"))
+    same_row = F.col(f"`{key}`").eqNullSafe(F.col(id_name)) & (F.xxhash64(text) == F.col(content_name))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.join(some.select(F.col("id").alias(id_name), F.col("content").alias(content_name)), same_row, "left_semi")
+
+    same = kept["id"].eqNullSafe(repeated["id"]) & (kept["content"] == repeated["content"])
+    several = checkpointed(kept.join(repeated, same, "left_semi"))
+    if several.isEmpty():
+        return rows_of(kept)
+    one_each = rows_of(several).groupBy(key, F.xxhash64(text).alias(content_name)).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row"))
+    return rows_of(kept.join(repeated, same, "left_anti")).unionByName(one_each.select("row.*"))

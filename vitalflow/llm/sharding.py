@@ -1,7 +1,8 @@
 """Sharding by proportional stratified interleaving.
 
-Rows of every source are put in a seeded random order and spread evenly over (0, 1) by
-their fractional rank. In the order of that rank any stretch holds the sources in the
+Rows of every source are put in a seeded random order and spread evenly over [0, 1) by
+their fractional rank, from a seeded start of the source's own, so that the rows of many
+small sources spread too. In the order of that rank any stretch holds the sources in the
 proportions of the whole, so cutting it into equal parts gives shards of the same mixture.
 """
 
@@ -31,8 +32,9 @@ def interleave_into_shards(rows: DataFrame, shards: int, key: str = "doc_id", so
     buckets = bucket_count(total)
     ranked = number_rows(kept, ["source"], hash_bucket(F.col("order"), buckets), [F.col("order"), F.col("row")], "rank")
     sizes = kept.groupBy(F.col("source").alias("of")).agg(F.count(F.lit(1)).alias("source_rows"))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("source")), 12) / F.lit(float(1 << 52))
     spread = checkpointed(ranked.join(sizes, F.col("source").eqNullSafe(F.col("of"))).select(
-        "row", "order", ((2 * F.col("rank") + 1) / (2 * F.col("source_rows"))).alias("fraction")))
+        "row", "order", ((F.col("rank") + start) / F.col("source_rows")).alias("fraction")))
     placed = number_rows(spread, [], F.col("fraction") * buckets, [F.col("fraction"), F.col("order"), F.col("row")], "place")
     shard = F.floor(F.col("place") * shards / F.lit(max(total, 1)))
     first = F.ceil(shard * max(total, 1) / F.lit(shards))
