@@ -36,6 +36,9 @@ JOBS = {
     "cohort_band_profile": TR.cohort_band_profile_job,
     "split_label_distribution": TR.split_label_distribution_job,
     "exam_pivot": P.exam_pivot_job,
+    "point_in_time_table": P.point_in_time_table_job,
+    "training_value_lineage": P.training_value_lineage_job,
+    "comorbidity_paths": P.comorbidity_paths_job,
     "latest_exam_snapshot": P.latest_exam_snapshot_job,
     "assemble_training_features": TR.assemble_training_features_job,
     "mask_training_features": TR.mask_training_features_job,

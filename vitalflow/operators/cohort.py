@@ -137,24 +137,23 @@ def latest_observation_dates(observations: DataFrame) -> DataFrame:
     )
 
 
-def observation_summary(observations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+def observation_state(observations: DataFrame, measures: Sequence[Measure] = MEASURES, trace: Sequence[str] = ()) -> DataFrame:
     """One pass over observations: per PATIENT the number of rows, the latest observation
-    date, the latest numeric exam date and the ten measures of that exam (the whole last exam; older
-    values never carry forward).
+    date, the latest numeric exam date and for each measure its newest reading ``_m<id>``
+    as (-time, obs_seq, value), followed by the columns named in ``trace``.
 
-    This is the same result as joining ``exam_pivot`` back at ``latest_exam_dates``, but
-    it scans and shuffles the large table once, and its partial (map-side) aggregation
-    leaves at most one row per patient per task before the shuffle. Each measure takes
-    the minimum of (-time, obs_seq, value): the latest date, then the first-written row.
+    All of it can be merged by ``merge_states``, so states of separate files give that of
+    all. The partial (map-side) aggregation leaves at most one row per patient per task
+    before the shuffle. Each measure takes the latest date, then the first-written row.
     The value is parsed once per row in the projection below the aggregate. (A struct
     minimum runs as a sort-based aggregate; it measured faster here than a hash aggregate
     over an equivalent DECIMAL(38) key, and it spills rather than failing.)
     """
     parsed = observations.select(
-        "PATIENT", "DATE", "DESCRIPTION", "obs_seq",
+        "PATIENT", "DATE", "DESCRIPTION", "obs_seq", *trace,
         F.when(F.col("TYPE") == F.lit("numeric"), parse_decimal(F.col("VALUE"))).alias("_v"),
     ).withColumn("_num", F.col("_v").isNotNull() & F.col("DATE").isNotNull())
-    newest_first = F.struct((-F.unix_micros(F.col("DATE"))).alias("t"), F.col("obs_seq").alias("s"), F.col("_v").alias("v"))
+    newest_first = F.struct((-F.unix_micros(F.col("DATE"))).alias("t"), F.col("obs_seq").alias("s"), F.col("_v").alias("v"), *trace)
     aggs = [
         F.count(F.lit(1)).alias("observation_rows"),
         F.max("DATE").alias("latest_obs_date"),
@@ -163,18 +162,32 @@ def observation_summary(observations: DataFrame, measures: Sequence[Measure] = M
     for m in measures:
         is_m = F.col("_num") & (F.col("DESCRIPTION") == F.lit(m.description))
         aggs.append(F.min(F.when(is_m, newest_first)).alias(f"_m{m.measure_id}"))
-    summary = parsed.groupBy("PATIENT").agg(*aggs)
+    return parsed.groupBy("PATIENT").agg(*aggs)
+
+
+def merge_states(states: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """Several states of the same patients, as rows of one table, as one state."""
+    return states.groupBy("PATIENT").agg(
+        F.sum("observation_rows").alias("observation_rows"), F.max("latest_obs_date").alias("latest_obs_date"),
+        F.max("latest_exam_date").alias("latest_exam_date"), *[F.min(f"_m{m.measure_id}").alias(f"_m{m.measure_id}") for m in measures])
+
+
+def summary_of_state(state: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """The state with the ten measures of the latest exam as columns (the whole last exam;
+    older values never carry forward); ``_m<id>`` stays where it belongs to that exam."""
     exam_t = -F.unix_micros(F.col("latest_exam_date"))
-    return summary.select(
-        "PATIENT",
-        "observation_rows",
-        "latest_obs_date",
-        "latest_exam_date",
-        *[
-            F.when(F.col(f"_m{m.measure_id}.t") == exam_t, F.col(f"_m{m.measure_id}.v")).alias(m.feature_name)
-            for m in measures
-        ],
-    )
+    last = [F.when(F.col(f"_m{m.measure_id}.t") == exam_t, F.col(f"_m{m.measure_id}")) for m in measures]
+    return state.select(
+        "PATIENT", "observation_rows", "latest_obs_date", "latest_exam_date",
+        *[reading["v"].alias(m.feature_name) for m, reading in zip(measures, last)],
+        *[reading.alias(f"_m{m.measure_id}") for m, reading in zip(measures, last)])
+
+
+def observation_summary(observations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
+    """Per PATIENT the number of rows, the latest dates and the ten measures of the latest
+    exam. The same result as joining ``exam_pivot`` back at ``latest_exam_dates``, but the
+    large table is scanned and shuffled once."""
+    return summary_of_state(observation_state(observations, measures), measures).drop(*[f"_m{m.measure_id}" for m in measures])
 
 
 def latest_exam_snapshot(patients: DataFrame, pivot: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
@@ -297,7 +310,14 @@ def cohort_features(
 
     With ``keep_unmatched``, observation patients that no patient record names follow as
     rows with a null Id and their ``observation_rows``."""
-    summary = observation_summary(observations, measures).withColumnRenamed("PATIENT", "_p")
+    return features_of_summary(patients, conditions, observation_summary(observations, measures), as_of, measures, keep_unmatched)
+
+
+def features_of_summary(patients: DataFrame, conditions: DataFrame, summary: DataFrame, as_of=None, measures: Sequence[Measure] = MEASURES,
+                        keep_unmatched: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """``cohort_features`` from a summary of the observations; its columns named in
+    ``keep`` stay."""
+    summary = summary.withColumnRenamed("PATIENT", "_p")
     flags = condition_flags(conditions)
     joined = (
         patients.select("Id", "BIRTHDATE", "GENDER")
@@ -314,6 +334,7 @@ def cohort_features(
         "latest_exam_date",
         "observation_rows",
         *names,
+        *keep,
     )
     return with_age.withColumn("n_valid", count_valid([F.col("age"), F.col("gender")] + [F.col(n) for n in names]))
 
@@ -339,7 +360,24 @@ def training_table(
     Ill patients with fewer than ``min_valid`` valid features (non-null, non-zero, among
     age, gender and the measures, before filling) are dropped; healthy ones are kept.
     """
-    features = cohort_features(patients, conditions, observations, as_of, measures)
+    return complete_and_fill(cohort_features(patients, conditions, observations, as_of, measures), min_valid, measures)
+
+
+def complete_and_fill(features: DataFrame, min_valid: int = MIN_VALID_FEATURES, measures: Sequence[Measure] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows with enough valid features, gaps filled, as the training table has them."""
     kept = features.where(completeness_predicate(min_valid))
-    names = [m.feature_name for m in measures]
-    return impute_defaults(kept.select("Id", "is_ill", "age", "gender", *names), measures)
+    return impute_defaults(kept.select("Id", "is_ill", *keep, "age", "gender", *[m.feature_name for m in measures]), measures)
+
+
+# Copies of the patient side of a join, over which the rows of one patient are dealt out.
+PATIENT_COPIES = 16
+
+
+def join_patients(observations: DataFrame, patients: DataFrame) -> DataFrame:
+    """Observations with the columns of their patient (``patients`` has one row per Id).
+
+    One patient may own a large share of the rows, so they are dealt out by their place in
+    the file, and each share meets its own copy of the patient."""
+    copies = patients.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(PATIENT_COPIES - 1))))
+    dealt = observations.withColumn("_share", F.pmod(F.xxhash64("DATE", "obs_seq"), F.lit(PATIENT_COPIES)).cast("int"))
+    return dealt.join(copies, (F.col("PATIENT") == F.col("Id")) & (F.col("_share") == F.col("_copy"))).drop("_copy", "_share")

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from vitalflow.functions import wall_clock_utc
 from vitalflow.operators import cohort as C
+from vitalflow.operators.comorbidity import comorbidity_paths
+from vitalflow.operators.lineage import training_value_lineage
 from vitalflow.operators.measures import load_measures
+from vitalflow.operators.point_in_time import point_in_time_table
+from vitalflow.operators.reference_ranges import healthy_readings, monthly_summaries, reference_ranges
 from vitalflow.plans.settings import SNAPSHOT_AS_OF
+from vitalflow.session import new_work_dir
 from vitalflow.sources.tables import read_table
 
 
@@ -91,6 +96,29 @@ def patient_history_features_job(spark: SparkSession, tables_dir: str) -> DataFr
     return C.patient_history_features(C.numeric_observations(observations), patients, _measures(spark, tables_dir))
 
 
+def point_in_time_table_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """The training table with values from before each label alone."""
+    return point_in_time_table(*_tables(spark, tables_dir, "patients", "conditions", "observations"), as_of, measures=_measures(spark, tables_dir))
+
+
+def training_value_lineage_job(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """Every measure of the training table with the observation it came from."""
+    return training_value_lineage(*_tables(spark, tables_dir, "patients", "conditions", "observations"), as_of, measures=_measures(spark, tables_dir))
+
+
+def comorbidity_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditions that occur together, and which begins first."""
+    return comorbidity_paths(*_tables(spark, tables_dir, "patients", "conditions"))
+
+
+def lab_reference_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal range of every measure by gender and age, over all months on record."""
+    readings = healthy_readings(*_tables(spark, tables_dir, "patients", "conditions", "observations"), _measures(spark, tables_dir))
+    summaries = f"{new_work_dir(spark, 'reference-ranges')}/monthly"
+    monthly_summaries(readings).write.parquet(summaries)
+    return reference_ranges(spark.read.parquet(summaries))
+
+
 def _cohort(spark: SparkSession, tables_dir: str, as_of, keep_unmatched: bool = False) -> DataFrame:
     patients, conditions, observations = _tables(spark, tables_dir, "patients", "conditions", "observations")
     return C.cohort_features(patients, conditions, observations, as_of, _measures(spark, tables_dir), keep_unmatched)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalflow.operators.ranks import running_sum
 from vitalflow.session import checkpointed
 from vitalflow.spec import MEASURES, SERVING_SCHEMA
+from vitalflow.streaming.tables import current_table, read_or_empty, slot, with_batch
 
 STATUS_VALUES = tuple(f.name for f in SERVING_SCHEMA.fields if f.name not in ("patient_id", "age_group"))
 READING_LOG_SCHEMA = "patient_id string, timestamp timestamp, ill int, batch_id long, day date"
@@ -36,35 +37,12 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, empty before its first batch."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    return spark.read.schema(schema).parquet(path) if files.exists(folder) else spark.createDataFrame([], schema)
-
-
-def _slot(root: str, batch_id: int) -> str:
-    return f"{root}/table/slot={batch_id % 2}"
-
-
-def _with_batch(schema) -> T.StructType:
-    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    return T.StructType([*fields.fields, T.StructField("batch_id", T.LongType())])
-
-
-def current_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The result table as the latest batch left it."""
-    rows = _read(spark, f"{root}/table", _with_batch(schema))
-    latest = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(latest)).select(*[f.name for f in _with_batch(schema).fields[:-1]])
-
-
 def _log_readings(rows: DataFrame, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Log the batch's readings; return them and the log of the batches before.
 
     A reading is ill if any of its messages is."""
     spark = rows.sparkSession
-    before = _read(spark, f"{root}/readings", READING_LOG_SCHEMA).where(F.col("batch_id") < batch_id)
+    before = read_or_empty(spark, f"{root}/readings", READING_LOG_SCHEMA).where(F.col("batch_id") < batch_id)
     new = rows.groupBy("patient_id", "timestamp").agg(F.max("prediction").alias("ill"))
     folder = f"{root}/readings/batch_id={batch_id}"
     new.withColumn("day", F.to_date("timestamp")).write.partitionBy("day").mode("overwrite").parquet(folder)
@@ -97,12 +75,12 @@ def merge_status(batch: DataFrame, root: str, batch_id: int) -> None:
     counts = unseen.groupBy("patient_id").agg(F.count(F.lit(1)).alias("readings"))
     values = batch.select("patient_id", F.col("timestamp").alias("last_seen"), F.lit(0).cast("long").alias("readings"), *STATUS_VALUES,
                           *[F.col("timestamp").alias(_SINCE + name) for name in STATUS_VALUES])
-    previous = _read(spark, _slot(root, batch_id - 1), _with_batch(STATUS_SCHEMA)).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+    previous = read_or_empty(spark, slot(root, batch_id - 1), with_batch(STATUS_SCHEMA)).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
     merged = previous.unionByName(values).unionByName(counts, allowMissingColumns=True).groupBy("patient_id").agg(
         F.max("last_seen").alias("last_seen"), F.sum("readings").alias("readings"), *_latest_values(values))
     merged.select("patient_id", "last_seen", "readings", *[F.col(f"{name}.value").alias(name) for name in STATUS_VALUES],
                   *[F.col(f"{name}.since").alias(_SINCE + name) for name in STATUS_VALUES], F.lit(batch_id).cast("long").alias("batch_id"),
-                  ).write.mode("overwrite").parquet(_slot(root, batch_id))
+                  ).write.mode("overwrite").parquet(slot(root, batch_id))
 
 
 def illness_alerts(readings: DataFrame) -> DataFrame:
@@ -131,9 +109,9 @@ def merge_alerts(batch: DataFrame, root: str, batch_id: int, deliver: Callable[[
     readings = before.join(touched, "patient_id", "left_semi").select("patient_id", "timestamp", "ill").unionByName(
         new.select("patient_id", "timestamp", "ill")).groupBy("patient_id", "timestamp").agg(F.max("ill").alias("ill"))
     alerts = checkpointed(illness_alerts(readings))
-    previous = _read(spark, _slot(root, batch_id - 1), _with_batch(ALERT_SCHEMA)).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+    previous = read_or_empty(spark, slot(root, batch_id - 1), with_batch(ALERT_SCHEMA)).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
     kept = previous.join(touched, "patient_id", "left_anti")
-    kept.unionByName(alerts).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(_slot(root, batch_id))
+    kept.unionByName(alerts).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(slot(root, batch_id))
     if deliver is not None:
         old = previous.join(touched, "patient_id", "left_semi")
         raised = alerts.join(old, alerts.columns, "left_anti").withColumn("change", F.lit("raised"))
