@@ -19,7 +19,7 @@ SPACE = 32
 # Bytes of text that are encoded in one call.
 JOINED_BYTES = 1 << 14
 # Bytes of text whose words are told apart together, which bounds a task's memory.
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 22
 
 
 def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -130,9 +130,8 @@ class WordEncoder:
 
     def bytes_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ids stand for, and where each id's begin and end."""
-        offsets = np.frombuffer(self.pieces.buffers()[1], np.int64)
-        sizes = self.piece_bytes[ids]
-        return np.frombuffer(self.pieces.buffers()[2], np.uint8)[gathered(offsets[ids], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+        taken = self.pieces.take(pa.array(ids))
+        return np.frombuffer(taken.buffers()[2] or b"", np.uint8), np.frombuffer(taken.buffers()[1], np.int64)
 
     def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words and where each word's ids end."""
