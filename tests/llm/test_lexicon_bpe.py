@@ -33,11 +33,14 @@ def test_ids_and_texts_are_those_of_the_tokenizer(spark, most_words):
     texts = [*("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300)), None, "", "a" * 50_000, " " * 50_000, "the river" * 9]
     docs = spark.createDataFrame(list(enumerate([*texts, *texts[:20]])), "doc_id long, text string").repartition(3)
     lexicon = lexicon_bpe.build_lexicon(docs, FILE, most_words=most_words)
-    ids = docs.withColumn("ids", lexicon_bpe.encode(F.col("text"), lexicon, FILE))
-    tokenizer = Tokenizer.from_file(FILE)
-    for r in ids.withColumn("back", lexicon_bpe.decode(F.col("ids"), FILE)).collect():
-        assert np.frombuffer(r["ids"], "<u4").tolist() == tokenizer.encode(r["text"] or "", add_special_tokens=False).ids
-        assert r["back"] == (r["text"] or "")
+    ids = lexicon_bpe.encode(docs, lexicon, FILE, with_decoded=True)
+    tokenizer, texts = Tokenizer.from_file(FILE), dict(docs.collect())
+    rows = ids.withColumn("back", lexicon_bpe.decode(F.col("ids"), FILE)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r["doc_id"]] or ""
+        assert np.frombuffer(r["ids"], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert r["back"] == r["decoded"] == text
 
 
 def test_cut_ids_decode_like_the_tokenizer(spark):
@@ -47,6 +50,6 @@ def test_cut_ids_decode_like_the_tokenizer(spark):
 
 
 def test_empty_table(spark):
-    none = spark.createDataFrame([], "text string")
+    none = spark.createDataFrame([], "doc_id long, text string")
     lexicon = lexicon_bpe.build_lexicon(none, FILE)
-    assert none.select(lexicon_bpe.encode(F.col("text"), lexicon, FILE)).count() == 0
+    assert lexicon_bpe.encode(none, lexicon, FILE).count() == 0

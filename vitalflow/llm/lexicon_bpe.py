@@ -138,31 +138,49 @@ def _mapped(name: str) -> dict[str, np.ndarray]:
     return {table: numbers[end - size : end] for table, end, size in zip(TABLES, ends, numbers)}
 
 
-def encode(text: Column, lexicon: str, tokenizer_file: str) -> Column:
-    """Ids of each whole text as little-endian unsigned 32-bit numbers (binary), equal to
-    the tokenizer's own without truncation, padding or added special tokens. Null is an
-    empty text. ``lexicon`` is what ``build_lexicon`` returned."""
-
-    def encode_part(texts: pa.Array) -> pa.Array:
-        encoder, known = word_encoder(tokenizer_file), _mapped(lexicon)
-        words, firsts = split_words(texts)
-        place = places_of(known, words.dictionary)
-        unseen = place < 0
-        merged, merged_counts = encoder.encode(words.dictionary.filter(pa.array(unseen)))
-        # Ids of unseen words lie behind the lexicon's.
-        starts, counts = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
-        starts[~unseen] = known["id_starts"][place[~unseen]]
-        counts[~unseen] = known["id_starts"][place[~unseen] + 1] - starts[~unseen]
-        starts[unseen], counts[unseen] = len(known["ids"]) + np.cumsum(merged_counts) - merged_counts, merged_counts
-        ids, edges = in_text_order(words, firsts, np.concatenate([known["ids"].astype("<u4"), merged]), counts, starts)
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]).cast(pa.binary())
-
-    @F.arrow_udf("binary")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.binary()), *(encode_part(texts[part]) for part in bounded_slices(texts))])
-
-    # Not to be computed again for every use of the ids.
-    return encode_texts.asNondeterministic()(text)
+def _encoded(texts: pa.Array, lexicon: str, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, one after the other, and where each text's begin and end."""
+    encoder, known = word_encoder(tokenizer_file), _mapped(lexicon)
+    words, firsts = split_words(texts)
+    place = places_of(known, words.dictionary)
+    unseen = place < 0
+    merged, merged_counts = encoder.encode(words.dictionary.filter(pa.array(unseen)))
+    # Ids of unseen words lie behind the lexicon's.
+    starts, counts = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
+    starts[~unseen] = known["id_starts"][place[~unseen]]
+    counts[~unseen] = known["id_starts"][place[~unseen] + 1] - starts[~unseen]
+    starts[unseen], counts[unseen] = len(known["ids"]) + np.cumsum(merged_counts) - merged_counts, merged_counts
+    return in_text_order(words, firsts, np.concatenate([known["ids"].astype("<u4"), merged]), counts, starts)
+
+
+def _decoded(ids: np.ndarray, edges: np.ndarray, tokenizer_file: str) -> pa.Array:
+    """The texts whose ids lie between neighbouring edges."""
+    data, ends = word_encoder(tokenizer_file).bytes_of(ids)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(ends[edges]), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
+def encode(docs: DataFrame, lexicon: str, tokenizer_file: str, key: str = "doc_id", text: str = "text", with_decoded: bool = False) -> DataFrame:
+    """(key, ids) of every row: the ids of its whole text as little-endian unsigned 32-bit
+    numbers (binary), equal to the tokenizer's own without truncation, padding or added
+    special tokens. Null is an empty text. ``lexicon`` is what ``build_lexicon`` returned.
+
+    ``with_decoded`` adds ``decoded``, the text decoded from the ids, to prove the round
+    trip without a second pass. Other columns are not read.
+    """
+    rows = docs.select(F.col(key), F.col(text))
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in bounded_slices(whole.column(1))):
+            ids, edges = _encoded(batch.column(1), lexicon, tokenizer_file)
+            binary = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]).cast(pa.binary())
+            decoded = [_decoded(ids, edges, tokenizer_file)] if with_decoded else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), binary, *decoded], [key, "ids", *(["decoded"] if with_decoded else [])])
+
+    return rows.mapInArrow(encode_batches, f"`{key}` {dict(rows.dtypes)[key]}, ids binary{', decoded string' if with_decoded else ''}")
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
@@ -170,14 +188,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     no UTF-8 become U+FFFD; null gives an empty text."""
 
     def decode_part(part: pa.Array) -> pa.Array:
-        encoder, numbers = word_encoder(tokenizer_file), part.cast(pa.large_binary()).fill_null(b"")
+        numbers = part.cast(pa.large_binary()).fill_null(b"")
         edges = np.frombuffer(numbers.buffers()[1], np.int64)[numbers.offset : numbers.offset + len(numbers) + 1] // 4
-        data, ends = encoder.bytes_of(np.frombuffer(numbers.buffers()[2] or b"", "<u4")[edges[0] : edges[-1]])
-        texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends[edges - edges[0]]), pa.py_buffer(data)])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return _decoded(np.frombuffer(numbers.buffers()[2] or b"", "<u4")[edges[0] : edges[-1]], edges - edges[0], tokenizer_file)
 
     @F.arrow_udf("string")
     def decode_ids(batch: pa.Array) -> pa.Array:

@@ -102,10 +102,9 @@ def encoded_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     file = tokenizer_file("byte_bpe_50k.json")
     docs = read_table(spark, tables_dir, "documents")
-    lexicon = lexicon_bpe.build_lexicon(docs, file)
-    ids = docs.select("doc_id", lexicon_bpe.encode(F.col("text"), lexicon, file).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(F.encode(lexicon_bpe.decode(F.col("ids"), file), "UTF-8"), 256).alias("decoded_sha256"))
+    encoded = lexicon_bpe.encode(docs, lexicon_bpe.build_lexicon(docs, file), file, with_decoded=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
