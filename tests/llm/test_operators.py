@@ -338,8 +338,11 @@ def test_token_counts_match_the_unigram_tokenizer(spark, docs, small_dir):
     bytes_ = [(f"<0x{i:02X}>", -1000.0) for i in range(256)]
     lowest = min(score for _, score in vocabulary)
     whole = Tokenizer(models.Unigram([("<unk>", lowest), *vocabulary, *[(b, lowest) for b, _ in bytes_]], unk_id=0, byte_fallback=True))
-    whole.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always")
-    texts = docs.select("text").unionByName(read_table(spark, small_dir, "documents").select("text"))
+    whole.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=False)
+    spaced = [" " * 16 + "x", "if a:" + " " * 8 + "b  c", "a ", "  ", " " * 40, "a▁ b ▁▁c", "\t  tab"]
+    assert token_counts.WordTokens(vocabulary).of_text(spaced[0]) == 2
+    assert not any("▁" in piece.lstrip("▁") for piece, _ in vocabulary)
+    texts = docs.select("text").unionByName(read_table(spark, small_dir, "documents").select("text")).unionByName(spark.createDataFrame([(t,) for t in spaced], "text string"))
     for r in texts.select("text", token_counts.token_count(F.col("text"), model).alias("n")).collect():
         assert r["n"] == len(whole.encode(r["text"] or "", add_special_tokens=False).ids), r["text"]
 

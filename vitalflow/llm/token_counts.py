@@ -9,6 +9,7 @@ character the one whose last piece is longest stays.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,6 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+# Pieces have spaces at their beginning alone, so a text falls into independent words, each
+# with all the spaces before it.
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # An unknown character scores this much under the worst piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 800_000
@@ -74,11 +78,15 @@ class WordTokens(dict):
         return tokens[-1]
 
     def of_text(self, text: str | None) -> int:
-        """Words begin at spaces; a text that does not begin with one is given one."""
+        """Tokens of a whole text. One that does not begin with a space is given one."""
         if not text:
             return 0
-        words = text.replace(" ", f" {SPACE}").split(" ")
-        words[0] = f"{SPACE}{words[0]}" if words[0] else ""
+        if "  " in text or SPACE in text:
+            spaced = text.replace(" ", SPACE)
+            words = WORD.findall(spaced if spaced[0] == SPACE else SPACE + spaced)
+        else:
+            words = text.replace(" ", f" {SPACE}").split(" ")
+            words[0] = f"{SPACE}{words[0]}" if words[0] else ""
         counts = list(map(self.get, words))
         if None in counts:
             counts = [self[w] if n is None else n for w, n in zip(words, counts)]
