@@ -163,10 +163,22 @@ def test_fingerprints_match_plain_votes_and_the_radius_search_all_pairs(spark, d
     for i in (0, 7, 95, 96, 97, 98, 99):
         assert [x % 2**64 for x in rows[i]] == plain_fingerprint(spark, texts[i])
     distinct = set(rows.values())
-    bits = lambda a, b: sum((x ^ y & (2**64 - 1) if False else (x ^ y) % 2**64).bit_count() for x, y in zip(a, b))
+    bits = lambda a, b: sum(((x ^ y) % 2**64).bit_count() for x, y in zip(a, b))
     want = {(a, b) for a in distinct for b in distinct if bits(a, b) <= 12}
     found = fingerprints.within_radius(got, got, 12).collect()
-    assert {((r["query_f0"], r["query_f1"]), (r["f0"], r["f1"])) for r in found} == want
+    assert sorted(((r["query_f0"], r["query_f1"]), (r["f0"], r["f1"])) for r in found) == sorted(want)
+    for radius in (0, 3):
+        near = {r["doc_id"]: r["n_near"] for r in fingerprints.near_counts(got.where("doc_id % 5 = 0"), got, radius).collect()}
+        assert near == {i: sum(bits(rows[i], other) <= radius for other in rows.values()) for i in rows if i % 5 == 0}
+
+
+def test_terms_of_a_fold_are_chosen_without_it(spark):
+    """Insults are made-up words; each stands in documents of one fold alone."""
+    rows = [(f"plain {i} zorkface{i % 5} x", 1, i % 5) for i in range(50)] + [(f"plain {i}", 0, i % 5) for i in range(200)]
+    own, *without = toxicity.abusive_terms(spark.createDataFrame(rows, "text string, label int, fold int"))
+    for k, chosen in enumerate(without):
+        insults = [toxicity.terms_of(f"zorkface{i}")[0] for i in range(5)]
+        assert [t in chosen for t in insults] == [i != k for i in range(5)] and all(t in own for t in insults)
 
 
 def test_next_below_runs_in_a_circle(spark):

@@ -23,6 +23,7 @@ SHARDS = 40
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 QUALITY_CUT = 0.7
+NEAR_BITS = 3
 TOXIC_CUT = 0.5
 
 
@@ -56,7 +57,8 @@ def fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, and how alike they are.
 
     The edit puts the beginning of the next document in place of the text's second half;
-    documents follow each other by falling doc_id, which is unique, in a circle.
+    documents follow each other by falling doc_id, which is unique, in a circle. For every
+    20th doc_id, ``n_near`` counts the other documents within 3 bits; for the rest it is null.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sizes = docs.select("doc_id", F.char_length("text").alias("n_chars"))
@@ -72,9 +74,10 @@ def fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("edit") == edit, F.col(f))).alias(f"{name}{f}") for edit, name in ((0, ""), (1, "edited_")) for f in ("f0", "f1")]))
     after = pairs.select(F.col("doc_id").alias("next"), F.col("f0").alias("next_f0"), F.col("f1").alias("next_f1"))
     own, edit, following = ([F.col(f"{name}f0"), F.col(f"{name}f1")] for name in ("", "edited_", "next_"))
-    return order.join(pairs, "doc_id").join(after, "next").select(
+    near = prints.near_counts(pairs.where("doc_id % 20 = 0"), pairs, NEAR_BITS).withColumn("n_near", F.col("n_near") - 1)
+    return order.join(pairs, "doc_id").join(after, "next").join(near, "doc_id", "left").select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", prints.as_hex(*own).alias("fingerprint"), prints.as_hex(*edit).alias("edited_fingerprint"),
-        prints.likeness(own, edit).alias("near_edited"), prints.likeness(own, following).alias("near_next"))
+        prints.likeness(own, edit).alias("near_edited"), prints.likeness(own, following).alias("near_next"), "n_near")
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Categories are predicted one after the other. Each linear model sees which abusive terms a
 document has and the probabilities of the categories before it. While training, those
 probabilities come from models that did not see the row (out-of-fold), as they will when
-new documents are scored.
+new documents are scored. The terms of such a model, too, are chosen without the row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.llm.labelled import labelled_sample
+from vitalflow.session import checkpointed
 
 LABELLED_DOCUMENTS = 20_000
 TERMS = 1000
@@ -78,6 +79,11 @@ class Rows(NamedTuple):
         keep = new[self.row_of] >= 0
         return Rows(self.terms[keep], new[self.row_of[keep]], len(rows))
 
+    def only(self, chosen: np.ndarray) -> Rows:
+        """The same documents with the terms marked in ``chosen`` alone."""
+        keep = chosen[self.terms]
+        return Rows(self.terms[keep], self.row_of[keep], self.count)
+
 
 def as_rows(lists: list) -> Rows:
     return Rows(np.concatenate([np.zeros(0, np.int64), *(np.asarray(x, np.int64) for x in lists)]), np.repeat(np.arange(len(lists)), [len(x) for x in lists]), len(lists))
@@ -116,16 +122,19 @@ class ClassifierChain:
     def __init__(self, terms: list[int], categories: list[str]):
         self.terms, self.categories, self.models = terms, categories, []
 
-    def fit(self, rows: Rows, labels: dict[str, np.ndarray]) -> ClassifierChain:
-        fold = np.random.default_rng(SEED).integers(0, FOLDS, rows.count)
+    def fit(self, rows: Rows, labels: dict[str, np.ndarray], fold: np.ndarray, chosen: list[np.ndarray]) -> ClassifierChain:
+        """``chosen`` marks the terms that the model without each fold may use. Rows may
+        hold more terms than the chain; those beyond are used by these models alone."""
+        own = np.arange(len(chosen[0])) < len(self.terms)
         earlier = np.zeros((rows.count, 0))
         for category in self.categories:
             truth, unseen = labels[category].astype(float), np.zeros(rows.count)
-            for k in range(FOLDS):
+            for k, terms in enumerate(chosen):
                 out, used = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
-                model = LinearModel(len(self.terms), earlier.shape[1]).fit(rows.take(used), earlier[used], truth[used])
-                unseen[out] = model.probability(rows.take(out), earlier[out])
-            self.models.append(LinearModel(len(self.terms), earlier.shape[1]).fit(rows, earlier, truth))
+                known = rows.only(terms)
+                model = LinearModel(len(terms), earlier.shape[1]).fit(known.take(used), earlier[used], truth[used])
+                unseen[out] = model.probability(known.take(out), earlier[out])
+            self.models.append(LinearModel(len(self.terms), earlier.shape[1]).fit(rows.only(own), earlier, truth))
             earlier = np.column_stack([earlier, unseen])
         return self
 
@@ -137,18 +146,29 @@ class ClassifierChain:
         return earlier
 
 
-def abusive_terms(sample: DataFrame, most: int = TERMS) -> list[int]:
-    """Terms that toxic documents have far more often than others, strongest first."""
+def abusive_terms(sample: DataFrame, most: int = TERMS) -> list[list[int]]:
+    """Terms that toxic documents have far more often than others, strongest first: those
+    of the whole sample, then those without each fold in turn."""
 
     @F.pandas_udf("array<long>")
     def terms(texts: pd.Series) -> pd.Series:
         return pd.Series([list({t for w in set(x.split()) for t in terms_of(w)}) for x in texts])
 
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = sample.select("label", F.explode(terms("text")).alias("term")).groupBy("term").agg(F.count("label").alias("n"), F.sum("label").alias("toxic"))
-    excess = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * F.lit(share * (1 - share) + 1e-9))
-    strong = counts.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > 2 * share * F.col("n")))
-    return [r["term"] for r in strong.orderBy(excess.desc(), "term").limit(most).collect()]
+    def total(value: Column, name: str) -> list[Column]:
+        """Sums over all rows but those of one fold; none is left out at first."""
+        return [F.sum(F.when(F.col("fold") != k, value).otherwise(0)).alias(f"{name}{k}") for k in range(-1, FOLDS)]
+
+    sums = [*total(F.lit(1), "n"), *total(F.col("label"), "toxic")]
+    all_rows = sample.agg(*sums).first()
+    counts = checkpointed(sample.select("label", "fold", F.explode(terms("text")).alias("term")).groupBy("term").agg(*sums).where(F.col("toxic-1") >= LEAST_DOCUMENTS))
+    found = []
+    for k in range(-1, FOLDS):
+        share = (all_rows[f"toxic{k}"] or 0) / max(all_rows[f"n{k}"] or 0, 1)
+        n, toxic = F.col(f"n{k}"), F.col(f"toxic{k}")
+        excess = (toxic - n * share) / F.sqrt(n * F.lit(share * (1 - share) + 1e-9))
+        strong = counts.filter((toxic >= LEAST_DOCUMENTS) & (toxic > 2 * share * n))
+        found.append([r["term"] for r in strong.orderBy(excess.desc(), "term").limit(most).collect()])
+    return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
@@ -159,20 +179,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
     It learns from at most ``most_labelled`` labelled documents that are not held out;
     without any, every document gets an even chance.
     """
-    sample = labelled_sample(docs, labels, label, most_labelled, key, text)
-    terms = abusive_terms(sample)
+    # Equal texts share a fold.
+    fold = F.pmod(F.xxhash64(F.lit(SEED), "text"), F.lit(FOLDS)).alias("fold")
+    sample = labelled_sample(docs, labels, label, most_labelled, key, text).select("text", "label", fold)
+    own, *without = abusive_terms(sample)
+    terms = list(dict.fromkeys([*own, *(t for chosen in without for t in chosen)]))
 
     @F.pandas_udf("array<int>")
     def known(texts: pd.Series) -> pd.Series:
         found = KnownTerms(terms)
         return pd.Series([found.of(t) for t in texts])
 
-    # Bounded by ``most_labelled`` rows of at most TERMS numbers.
-    rows = sample.select(known("text").alias("terms"), "label").toPandas()
-    rows = rows.assign(terms=[tuple(x) for x in rows["terms"]]).sort_values(["terms", "label"])
+    # Bounded by ``most_labelled`` rows of at most (FOLDS + 1) x TERMS numbers.
+    rows = sample.select(known("text").alias("terms"), "label", "fold").toPandas()
+    rows = rows.assign(terms=[tuple(x) for x in rows["terms"]]).sort_values(["terms", "label", "fold"])
     toxic = rows["label"].to_numpy(int)
-    repeated = toxic * np.array([len(x) >= REPEATED for x in rows["terms"]], int)
-    return ClassifierChain(terms, ["repeated_abuse", "toxic"]).fit(as_rows(list(rows["terms"])), {"repeated_abuse": repeated, "toxic": toxic})
+    repeated = toxic * np.array([sum(t < len(own) for t in x) >= REPEATED for x in rows["terms"]], int)
+    chosen = [np.isin(terms, list(c)) if terms else np.zeros(0, bool) for c in without]
+    return ClassifierChain(own, ["repeated_abuse", "toxic"]).fit(
+        as_rows(list(rows["terms"])), {"repeated_abuse": repeated, "toxic": toxic}, rows["fold"].to_numpy(int), chosen)
 
 
 def toxicity_scores(text: Column, chain: ClassifierChain) -> Column:
