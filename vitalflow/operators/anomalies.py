@@ -81,7 +81,7 @@ def fit_detector(rows: DataFrame, keys: Sequence[str], features: str = "features
 
 def save_detector(detector: DataFrame, path: str) -> str:
     """Save to a new folder; an existing one is an error."""
-    detector.coalesce(1).write.parquet(path)
+    detector.repartition(1).write.parquet(path)
     return path
 
 
