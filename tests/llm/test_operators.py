@@ -100,15 +100,25 @@ def test_top_k_matches_brute_force(spark):
         assert got[i] == [(k, -s) for s, k in sorted(scores)[:5]]
 
 
-def test_search_stops_before_every_vector_is_possible():
+@pytest.mark.parametrize("shift, copies", [(0, 0), (10_000, 0), (0, 1500)])
+def test_search_reads_part_of_the_postings_and_loses_no_member(shift, copies):
     rng = np.random.default_rng(3)
-    values = rng.normal(0, 60, (4000, 16)).astype(np.int64)
-    floats = values.astype(float)
-    above = np.hstack([floats - floats.min(axis=0), floats.max(axis=0) - floats])
-    impacts = (above / (above.max() / topk_search.IMPACTS * (1 + 1e-9))).astype(np.uint8)
-    members = topk_search.possible_members(impacts, values[:20], np.zeros((20, 4000), bool), 5)
-    best = np.argsort(-(values[:20] @ values.T), axis=1)[:, :5]
-    assert all(members[i, best[i]].all() for i in range(20)) and members.mean() < 0.2
+    values = rng.normal(shift, 60, (4000, 16)).astype(np.int64)
+    values[:copies] = values[0]
+    block, read = topk_search.PostingBlock(values), 0
+    for i in range(0, 4000, 200):
+        members, postings = block.possible_members(values[i], np.arange(4000) == i, 5)
+        scores = np.delete(values @ values[i], i)
+        good = np.flatnonzero(values @ values[i] >= np.sort(scores)[-5])
+        assert set(good) - {i} <= set(members) and i not in members
+        read += postings
+    assert read < 0.7 * 20 * values.size
+
+
+def test_search_keeps_every_vector_where_all_tie():
+    block = topk_search.PostingBlock(np.full((50, 3), 7))
+    for query in ([0, 0, 0], [1, -2, 5]):
+        assert len(block.possible_members(np.array(query), np.arange(50) == 3, 5)[0]) == 49
 
 
 def auc(scores: np.ndarray, labels: np.ndarray) -> float:
