@@ -2,7 +2,7 @@
 
 bronze:  broker records -> the 14 wire fields as text (decoded JSON)
 silver:  bronze -> typed fields, age at the processing date, open-top band, indicators
-gold:    silver -> silver + prediction of the saved model (JVM-side MLlib stages)
+gold:    silver -> silver + prediction of the saved model
 serving: gold -> 14-column serving rows, loaded per micro-batch, idempotent per batch
 
 Each layer is a table under ``root`` that the next query reads as a file stream, so a
