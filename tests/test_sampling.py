@@ -126,3 +126,18 @@ def test_smote_always_balances(spark, small, exact):
     train = spark.createDataFrame(rows, "Id string, label double, features array<double>")
     out = SM.smote(train, search=SM.NeighbourSearch(exact=exact))
     assert {r["label"]: r["count"] for r in out.groupBy("label").count().collect()} == {0.0: 40, 1.0: 40}
+
+
+def test_approximate_search_looks_up_drawn_vectors_only(spark, monkeypatch):
+    """Of 200 made-up vectors two leave a draw; they and those near them are looked up."""
+    looked_up, search = [], SM._nearest_in_orders
+
+    def counted(orders, asked, *args):
+        looked_up.append(asked.count())
+        return search(orders, asked, *args)
+
+    monkeypatch.setattr(SM, "_nearest_in_orders", counted)
+    rows = [(f"a{i}", 0.0, [float(i), 0.0]) for i in range(202)] + [(f"b{i}", 1.0, [float(i), i * i / 100]) for i in range(200)]
+    out = SM.smote(spark.createDataFrame(rows, "Id string, label double, features array<double>"), search=SM.NeighbourSearch(exact=False))
+    assert out.where("synthetic").count() == 2
+    assert looked_up[0] <= 2 and max(looked_up) <= 2 + 2 * 5 * 2

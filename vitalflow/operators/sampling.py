@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,15 +206,15 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
 
 
 def _projection_pairs(vectors: DataFrame, label: str, features: str, directions: list[list[float]],
-                      window: int, probes: DataFrame | None = None) -> DataFrame:
-    """(label, _pf, features) pairs of vectors within ``window`` positions of each other
-    along any of the directions, within the class; ``_pf`` is one of ``probes`` if given."""
+                      window: int, probes: DataFrame) -> DataFrame:
+    """(label, _pf, features) pairs of probes and the vectors within ``window`` positions of
+    them along any of the directions, within the class."""
     parts = []
     offsets = F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])
     for direction in directions:
         projected = vectors.select(label, features, _dot(F.col(features), direction).alias("_p"))
         ranked = checkpointed(number_in_order(projected, [label, "_p", features], "_pos").drop("_p"))
-        asked = ranked if probes is None else ranked.join(probes.select(label, features), [label, features], "left_semi")
+        asked = ranked.join(probes.select(label, features), [label, features], "left_semi")
         near = asked.select(label, F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
         parts.append(near.join(ranked, [label, "_pos"], "inner").select(label, "_pf", features))
     pairs = parts[0]
@@ -281,21 +282,49 @@ def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, dire
     return _candidate_entries(pairs, label, features)
 
 
+def _nearest_in_orders(orders: list[DataFrame], asked: DataFrame, label: str, features: str, window: int, k: int) -> DataFrame:
+    """(_v, _near, dist): the ``k`` nearest of the vectors within ``window`` positions of each
+    asked vector ``_v`` along any of the orders. Pairs are met block by block and leave the
+    join as two numbers and a distance."""
+    parts = []
+    for order in orders:
+        placed = order.withColumn("_block", F.floor(F.col("_pos") / window))
+        mine = placed.join(asked.select("_v"), "_v", "left_semi").select(
+            label, "_v", F.col(features).alias("_pf"), F.col("_pos").alias("_at"), F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)).alias("_block"))
+        others = placed.select(label, "_block", "_pos", F.col("_v").alias("_near"), features)
+        pairs = mine.join(others, [label, "_block"]).where((F.abs(F.col("_pos") - F.col("_at")) <= window) & (F.col("_near") != F.col("_v")))
+        parts.append(pairs.select("_v", "_near", _distance(F.col("_pf"), F.col(features)).alias("dist")))
+    return _nearest(reduce(DataFrame.unionByName, parts), k)
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest different vectors of each."""
+    order = Window.partitionBy("_v").orderBy("dist", "_near")
+    return pairs.groupBy("_v", "_near").agg(F.min("dist").alias("dist")).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
+
+
 def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features: str,
-                     directions: list[list[float]], window: int, rounds: int = 2) -> DataFrame:
-    """Approximate entries: projection candidates of every vector, refined ``rounds`` times
-    with the candidates of its candidates (at most k * k more per vector each round)."""
-    all_probes = vectors.select(label, features, F.col("k_total").alias("need"))
-    pairs = checkpointed(_projection_pairs(vectors, label, features, directions, window))
+                     directions: list[list[float]], window: int, rounds: int, k: int) -> DataFrame:
+    """Approximate entries: projection candidates of every probe, refined ``rounds`` times
+    with the projection candidates of its nearest ones (at most k * k more each round). Only
+    probes and the vectors near them are looked up."""
+    known = checkpointed(number_in_order(vectors.select(label, features, "ids"), [label, features], "_v"))
+    orders = []
+    for direction in directions:
+        projected = known.select(label, features, "_v", _dot(F.col(features), direction).alias("_p"))
+        orders.append(checkpointed(number_in_order(projected, [label, "_p", "_v"], "_pos").drop("_p")))
+    asked = checkpointed(known.join(probes.select(label, features, "need"), [label, features]).select("_v", "need"))
+    near = checkpointed(_nearest_in_orders(orders, asked, label, features, window, k))
+    mine, theirs = known.select("_v", F.col(features).alias("_pf")), known.select(F.col("_v").alias("_near"), features)
     for _ in range(rounds):
-        lists = _candidate_entries(_with_vectors(pairs, all_probes, vectors, label, features), label, features)
-        hop = lists.select(label, "_pf", F.col("nf").alias("_mid")).distinct()
-        second = lists.select(label, F.col("_pf").alias("_mid"), F.col("nf").alias(features)).distinct()
-        via = hop.join(second, [label, "_mid"], "inner").select(label, "_pf", features)
-        pairs = checkpointed(lists.select(label, "_pf", F.col("nf").alias(features)).unionByName(
-            via.where(F.col(features) != F.col("_pf"))
-        ).distinct())
-    return _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
+        middle = near.select(F.col("_near").alias("_v")).distinct()
+        second = _nearest_in_orders(orders, middle, label, features, window, k).select(F.col("_v").alias("_mid"), "_near")
+        via = near.select("_v", F.col("_near").alias("_mid")).join(second, "_mid").where(F.col("_v") != F.col("_near")).select("_v", "_near").distinct()
+        further = via.join(mine, "_v").join(theirs, "_near").select("_v", "_near", _distance(F.col("_pf"), F.col(features)).alias("dist"))
+        near = checkpointed(_nearest(near.unionByName(further), k))
+    found = near.join(asked, "_v").join(known.select("_v", label, F.col(features).alias("_pf")), "_v").join(
+        known.select(F.col("_v").alias("_near"), features, "ids"), "_near")
+    return _candidate_entries(found, label, features)
 
 
 def _join_by_vector(drawn: DataFrame, known: DataFrame, id_col: str, vector: list[str], how: str) -> DataFrame:
@@ -365,7 +394,7 @@ def smote(
             orthogonal = directions[: min(PRINCIPAL, len(directions[0]))]
             found = _exact_entries(vectors, probes, first, orthogonal, label, features)
         else:
-            found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds)
+            found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds, k)
         # At most k entries per vector. Should an approximate search find fewer than
         # needed, the draw falls on one of those found, so no synthetic row is lost.
         near = found.groupBy(label, F.col("_pf").alias(features)).agg(
