@@ -30,7 +30,8 @@ def live_dashboard_stream(scored: DataFrame, root: str, trigger: dict | None = N
     from the state before it. Read the table with ``live_dashboard``."""
 
     def renew(figures: DataFrame, batch_id: int) -> None:
-        write_table(figures.coalesce(1), root, batch_id)
+        # A shuffle, so that the sums before it are still kept by many tasks.
+        write_table(figures.repartition(1), root, batch_id)
 
     writer = dashboard_figures(scored).writeStream.outputMode("complete").foreachBatch(renew).option("checkpointLocation", f"{root}/_checkpoint")
     return (writer.trigger(**trigger) if trigger else writer).start()
