@@ -45,3 +45,12 @@ def test_csv_keeps_spaces_line_breaks_and_utc_in_any_zone(spark):
         assert sorted(r[:2] for r in csv_scan(spark, folder, df.schema).collect()) == rows
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_large_exports_are_cut_into_files_for_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("vitalflow.sources.csv.ROWS_PER_FILE", 100)
+    folder = new_work_dir(spark, "csv-files")
+    rows = spark.range(0, 1000, numPartitions=1)
+    csv_sink(rows, folder)
+    back = csv_scan(spark, folder, rows.schema)
+    assert len(back.inputFiles()) == 10 and back.distinct().count() == 1000

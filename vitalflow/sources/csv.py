@@ -1,8 +1,8 @@
 """Headed CSV exports: read with a declared schema, written so they read back unchanged.
 
 Fields are quoted, with doubled quotes inside; leading and trailing spaces and line breaks
-are kept; timestamps are ISO 8601 in UTC with 'Z'. Files are written in parallel, one part
-per task.
+are kept; timestamps are ISO 8601 in UTC with 'Z'. Files are written in parallel, each of
+at most ``ROWS_PER_FILE`` rows, since one task reads a whole file.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+ROWS_PER_FILE = 250_000
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,5 +44,5 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists", options: dic
     """Write headed CSV that ``csv_scan`` reads back value for value. An existing target
     is an error unless the caller asks for another ``mode``."""
     write_opts = {**CSV_OPTIONS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "quoteAll": "true",
-                  **(options or {})}
+                  "maxRecordsPerFile": ROWS_PER_FILE, **(options or {})}
     df.write.mode(mode).options(**write_opts).csv(path)
