@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from vitalflow.session import checkpointed
 
 END = "$"
-# Distinct words that a task counts before it hands them on.
-WORDS_HELD = 1 << 20
+# Distinct words that a task counts before it hands them on; a few tens of megabytes.
+WORDS_HELD = 1 << 18
 # Latin-1 letters (with the two signs among them) keep their byte, A-Z become a-z, and all
 # else becomes a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
