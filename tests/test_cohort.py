@@ -162,3 +162,12 @@ def test_pivot_over_given_descriptions(spark):
     assert found["p5", 2020] == (170.0, None) and found["p1", 2021] == (None, 150.0) and found["p1", 2020] == (None, None)
     with pytest.raises(ValueError):
         C.pivot_descriptions(C.numeric_observations(observations), ["Body Height", "body height"])
+
+
+def test_copies_of_patients_are_never_broadcast(spark):
+    patients = spark.range(1, 3).select(F.col("id").cast("string").alias("Id"), F.col("id").alias("n"))
+    rows = spark.createDataFrame([("1", dt.datetime(2020, 1, day), day) for day in range(1, 9)] + [("x", None, 9)], "PATIENT string, DATE timestamp, obs_seq long")
+    for place in (["DATE", "obs_seq"], ["DATE"]):
+        joined = C.join_patients(rows, patients, place)
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["obs_seq"], r["n"]) for r in joined.collect()) == [(day, 1) for day in range(1, 9)]

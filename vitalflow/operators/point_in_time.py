@@ -27,16 +27,18 @@ def point_in_time_table(patients: DataFrame, conditions: DataFrame, observations
 
     This is an as-of join: each measure carries its latest earlier value forward on its
     own, from whichever exam had it. Of several values of one time the first written
-    counts. Age is that on the label's day. Gaps are filled and incomplete ill patients
+    counts. Rows are reduced to exams, and exams to patients, by hash aggregates, so no task
+    sorts the rows that it reads. Age is that on the label's day. Gaps are filled and incomplete ill patients
     dropped as in the training table.
     """
     labels = label_dates(patients, conditions, as_of)
     rows = C.numeric_observations(observations).where(F.col("DESCRIPTION").isin([m.description for m in measures]))
-    earlier = C.join_patients(rows, labels.select("Id", "label_date")).where(wall_clock_utc(F.col("DATE")) < F.col("label_date"))
-    newest = F.struct(-F.unix_micros("DATE"), F.col("obs_seq"), F.col("value").alias("value"))
-    last = earlier.groupBy("PATIENT").agg(*[F.min(F.when(F.col("DESCRIPTION") == m.description, newest)).alias(m.feature_name) for m in measures])
+    exams = C.join_patients(C.exam_pivot(rows, measures), labels.select("Id", "label_date"), ["DATE"])
+    earlier = exams.where(wall_clock_utc(F.col("DATE")) < F.col("label_date"))
+    values = {m.feature_name: F.col(f"`{m.feature_name}`") for m in measures}
+    last = earlier.groupBy("PATIENT").agg(*[F.max_by(value, F.when(value.isNotNull(), F.col("DATE"))).alias(name) for name, value in values.items()])
     known = labels.join(last, F.col("Id") == F.col("PATIENT"), "left").select(
         "Id", "is_ill", "label_date", age_at_observation(F.col("BIRTHDATE"), F.col("label_date")).alias("age"), training_gender_code(F.col("GENDER")).alias("gender"),
-        *[F.col(f"`{m.feature_name}`")["value"].alias(m.feature_name) for m in measures])
+        *[F.col(f"`{m.feature_name}`") for m in measures])
     valid = C.count_valid([F.col("age"), F.col("gender"), *[F.col(f"`{m.feature_name}`") for m in measures]])
     return C.complete_and_fill(known.withColumn("n_valid", valid), min_valid, measures, keep=["label_date"])
