@@ -171,3 +171,12 @@ def test_copies_of_patients_are_never_broadcast(spark):
         joined = C.join_patients(rows, patients, place)
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
         assert sorted((r["obs_seq"], r["n"]) for r in joined.collect()) == [(day, 1) for day in range(1, 9)]
+
+
+def test_no_descriptions_are_sorted_for_the_newest_readings(spark, small_dir):
+    from vitalflow.sources.tables import read_table
+
+    observations = read_table(spark, small_dir, "observations")
+    state = C.observation_state(observations, trace=["ENCOUNTER", "VALUE"])
+    sorted_columns = state._jdf.queryExecution().optimizedPlan().child().output().toString()
+    assert "ENCOUNTER" in sorted_columns and "DESCRIPTION" not in sorted_columns
