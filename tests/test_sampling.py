@@ -141,3 +141,12 @@ def test_approximate_search_looks_up_drawn_vectors_only(spark, monkeypatch):
     out = SM.smote(spark.createDataFrame(rows, "Id string, label double, features array<double>"), search=SM.NeighbourSearch(exact=False))
     assert out.where("synthetic").count() == 2
     assert looked_up[0] <= 2 and max(looked_up) <= 2 + 2 * 5 * 2
+
+
+def test_smote_joins_draws_without_copies_of_vectors(spark):
+    """However many rows share a vector, no join multiplies the vectors; made-up rows."""
+    df, _ = _points(spark)
+    out = SM.smote(df, "Id", "label", "features", 5, 42)
+    assert out.where("synthetic").count() == 37
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(ids" in plan and "explode([" not in plan

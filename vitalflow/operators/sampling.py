@@ -17,10 +17,14 @@ approximate variant instead refines the candidates with the candidates' own cand
 from __future__ import annotations
 
 import math
+import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,13 +114,13 @@ def stratified_split(df: DataFrame, id_col: str, label: str, test_fraction: floa
 
 
 def _dot(features: Column, weights: list[float]) -> Column:
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return reduce(lambda total, i: total + F.get(features, F.lit(i)) * F.lit(float(weights[i])), range(len(weights)), F.lit(0.0))
 
 
-def _distance(a: Column, b: Column) -> Column:
-    sq = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
-    return F.sqrt(sq)
+def _distance(a: Column, b: Column, dims: int) -> Column:
+    """Spark compiles the terms when they stand one by one, but not a function over arrays."""
+    gaps = [F.get(a, F.lit(i)) - F.get(b, F.lit(i)) for i in range(dims)]
+    return F.sqrt(reduce(lambda total, gap: total + gap * gap, gaps, F.lit(0.0)))
 
 
 def distinct_vectors(rows: DataFrame, label: str, id_col: str, features: str, k: int, salts: int = ID_SALTS) -> DataFrame:
@@ -166,37 +170,44 @@ class NeighbourSearch:
         return 4 if self.exact else 8
 
 
-def _candidate_entries(pairs: DataFrame, label: str, features: str) -> DataFrame:
-    """Rank candidate vector pairs (probe ``_pf`` -> vector ``features`` with its ``ids``)
-    into neighbour entries, one per candidate id, keeping the first ``need`` by (distance, id)."""
-    entries = pairs.select(
-        label, "_pf", "need",
-        _distance(F.col("_pf"), F.col(features)).alias("dist"),
-        F.explode("ids").alias("nid"),
-        F.col(features).alias("nf"),
-    )
-    w = Window.partitionBy(label, "_pf").orderBy("dist", "nid")
-    return entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("need"))
+def _first_entries(pairs: DataFrame, k: int) -> DataFrame:
+    """(_probe, _v, dist, rank): one neighbour entry for each id of the vectors paired with a
+    probe, the first ``need`` (at most ``k``) by (distance, id)."""
+    order = Window.partitionBy("_probe").orderBy("dist", "nid")
+    entries = pairs.select("_probe", "need", "_v", "dist", F.explode("ids").alias("nid"))
+    return entries.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= k) & (F.col("rank") <= F.col("need"))).drop("need", "nid")
 
 
 PRINCIPAL = 3
 
 
-def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> list[list[float]]:
-    """Unit directions: the leading principal components (``PRINCIPAL`` at most, orthogonal),
-    then seeded random ones."""
-    import random
+def _moments(vectors: DataFrame, features: str) -> tuple[np.ndarray, float]:
+    """The covariance of the vectors and the diagonal of the box around them, from sums that
+    tasks take of their own rows."""
+    origin = np.array(vectors.select(features).first()[0], float)
+    dims = len(origin)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch[features]).astype(float) - origin
+                yield pd.DataFrame([(len(x), x.sum(axis=0), (x.T @ x).ravel(), x.min(axis=0), x.max(axis=0))], columns=["n", "sums", "products", "low", "high"])
 
-    from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector
+    sums = "n long, sums array<double>, products array<double>, low array<double>, high array<double>"
+    places = F.posexplode(F.arrays_zip("sums", "low", "high")).alias("i", "x")
+    parts = checkpointed(vectors.select(features).mapInPandas(summed, sums))
+    ends = parts.select("n", places).groupBy("i").agg(F.sum("n").alias("n"), F.sum("x.sums").alias("sum"), F.min("x.low").alias("low"), F.max("x.high").alias("high")).toPandas().sort_values("i")
+    products = parts.select(F.posexplode("products").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).toPandas().sort_values("i")["x"].to_numpy()
+    n, mean = ends["n"].iloc[0], (ends["sum"] / ends["n"]).to_numpy()
+    return products.reshape(dims, dims) / n - np.outer(mean, mean), float(np.linalg.norm(ends["high"] - ends["low"]))
 
-    sizes = vectors.select(F.size(features)).limit(2).collect()
-    dims = sizes[0][0]
-    if len(sizes) < 2:
-        return [[1.0] + [0.0] * (dims - 1)]
+
+def _directions(covariance: np.ndarray, count: int, seed: int) -> list[list[float]]:
+    """Unit directions: the leading principal components (``PRINCIPAL`` at most, orthogonal),
+    then seeded random ones."""
+    dims = len(covariance)
     leading = max(1, min(PRINCIPAL, dims, count))
-    pca = PCA(k=leading, inputCol="_v", outputCol="_pc").fit(vectors.select(array_to_vector(F.col(features)).alias("_v")))
-    directions = [[float(x) for x in pca.pc.toArray()[:, i]] for i in range(leading)]
+    directions = np.linalg.eigh(covariance)[1][:, ::-1][:, :leading].T.tolist()
     rng = random.Random(seed)
     while len(directions) < count:
         direction = [rng.gauss(0.0, 1.0) for _ in range(dims)]
@@ -205,28 +216,18 @@ def _directions(vectors: DataFrame, features: str, count: int, seed: int) -> lis
     return directions
 
 
-def _projection_pairs(vectors: DataFrame, label: str, features: str, directions: list[list[float]],
-                      window: int, probes: DataFrame) -> DataFrame:
-    """(label, _pf, features) pairs of probes and the vectors within ``window`` positions of
-    them along any of the directions, within the class."""
-    parts = []
+def _beside(vectors: DataFrame, label: str, features: str, directions: list[list[float]], window: int, probes: DataFrame) -> DataFrame:
+    """(_probe, need, _v, dist, ids): probes and the vectors within ``window`` positions of
+    them along any of the directions, within the class. One sort places the vectors along
+    all directions."""
+    lines = F.array(*[F.struct(F.lit(i).alias("_line"), _dot(F.col(features), d).alias("_p")) for i, d in enumerate(directions)])
+    projected = vectors.select(label, features, "_v", "ids", F.inline(lines))
+    placed = checkpointed(number_in_order(projected, ["_line", label, "_p", "_v"], "_pos").drop("_p"))
     offsets = F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0])
-    for direction in directions:
-        projected = vectors.select(label, features, _dot(F.col(features), direction).alias("_p"))
-        ranked = checkpointed(number_in_order(projected, [label, "_p", features], "_pos").drop("_p"))
-        asked = ranked.join(probes.select(label, features), [label, features], "left_semi")
-        near = asked.select(label, F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
-        parts.append(near.join(ranked, [label, "_pos"], "inner").select(label, "_pf", features))
-    pairs = parts[0]
-    for part in parts[1:]:
-        pairs = pairs.unionByName(part)
-    return pairs.distinct()
-
-
-def _with_vectors(pairs: DataFrame, probes: DataFrame, vectors: DataFrame, label: str, features: str) -> DataFrame:
-    """Attach each probe's ``need`` and each candidate vector's ids."""
-    with_need = pairs.join(probes.select(label, F.col(features).alias("_pf"), "need"), [label, "_pf"], "inner")
-    return with_need.join(vectors.select(label, features, "ids"), [label, features], "inner")
+    asked = placed.drop("ids").join(probes.select("_v", "need"), "_v").select(
+        "_line", label, F.col("_v").alias("_probe"), "need", F.col(features).alias("_pf"), F.explode(F.transform(offsets, lambda o: F.col("_pos") + o)).alias("_pos"))
+    pairs = asked.join(placed, ["_line", label, "_pos"])
+    return pairs.select("_probe", "need", "_v", _distance(F.col("_pf"), F.col(features), len(directions[0])).alias("dist"), "ids").dropDuplicates(["_probe", "_v"])
 
 
 # Distances and projections are rounded differently; comparisons allow for this share.
@@ -235,54 +236,58 @@ ROUNDING = 1e-9
 
 def _pairs_within_radius(vectors: DataFrame, radius: DataFrame, directions: list[list[float]], width: float,
                          label: str, features: str) -> DataFrame:
-    """(label, _pf, need, _r, features, ids) that hold every vector within each probe's radius.
+    """(_probe, need, _v, dist, ids) of every other vector within each probe's radius.
 
     ``directions`` are orthogonal, so the distance along them never exceeds the full one.
     Vectors are grouped in cells of ``width`` along all of them. A probe meets the occupied
     cells of the buckets that its radius spans along the first direction, keeps those whose
-    box lies within the radius, and is paired with the vectors of these cells alone.
+    box lies within the radius, and is compared with the vectors of these cells alone.
     """
     places = [f"_p{i}" for i in range(len(directions))]
-    projected = vectors.select(label, features, "ids", *[_dot(F.col(features), d).alias(p) for d, p in zip(directions, places)])
+
+    def projections(vector: str) -> list[Column]:
+        return [_dot(F.col(vector), d).alias(p) for d, p in zip(directions, places)]
 
     def bucket(c: Column) -> Column:
         return F.floor(c / F.lit(width)).cast("long")
 
-    placed = projected.withColumn("_bk", bucket(F.col("_p0"))).withColumn("_cell", F.array(*[bucket(F.col(p)) for p in places]))
+    placed = vectors.select(label, features, "_v", "ids", *projections(features)).withColumn("_bk", bucket(F.col("_p0"))).withColumn(
+        "_cell", F.array(*[bucket(F.col(p)) for p in places]))
     sides = [side for p in places for side in (F.min(p).alias(f"{p}_lo"), F.max(p).alias(f"{p}_hi"))]
     cells = placed.groupBy(label, "_bk", "_cell").agg(*sides)
-    probes = radius.join(projected.drop("ids").withColumnRenamed(features, "_pf"), [label, "_pf"], "inner").withColumn(
+    probes = radius.select("*", *projections("_pf")).withColumn(
         "_bk", F.explode(F.sequence(bucket(F.col("_p0") - F.col("_r")), bucket(F.col("_p0") + F.col("_r")))))
     gaps = [F.greatest(F.lit(0.0), F.col(f"{p}_lo") - F.col(p), F.col(p) - F.col(f"{p}_hi")) for p in places]
     near = probes.join(cells, [label, "_bk"], "inner").where(sum((g * g for g in gaps), F.lit(0.0)) <= F.col("_r") * F.col("_r"))
-    return near.select(label, "_cell", "_pf", "need", "_r").join(placed.select(label, "_cell", features, "ids"), [label, "_cell"], "inner")
+    dist = _distance(F.col("_pf"), F.col(features), len(directions[0]))
+    pairs = near.select(label, "_cell", "_probe", "_pf", "need", "_r").join(placed.select(label, "_cell", features, "_v", "ids"), [label, "_cell"], "inner")
+    return pairs.where((F.col("_v") != F.col("_probe")) & (dist <= F.col("_r"))).select("_probe", "need", "_v", dist.alias("dist"), "ids")
 
 
-def _exact_entries(vectors: DataFrame, probes: DataFrame, first: DataFrame, directions: list[list[float]],
+def _exact_entries(vectors: DataFrame, probes: DataFrame, directions: list[list[float]], diagonal: float, window: int, k: int,
                    label: str, features: str) -> DataFrame:
-    """Exact neighbour entries from a radius bound per probe.
+    """Exact neighbour entries (label, _pf, rank, nf) from a radius bound per probe.
 
     The distance of a probe's ``need``-th candidate bounds its true ``need``-th neighbour
     distance; with too few candidates the diagonal of the box around all vectors does.
     """
-    dims = vectors.select(F.size(features)).first()[0]
-    box = vectors.agg(*[F.max(F.col(features)[i]) - F.min(F.col(features)[i]) for i in range(dims)]).first()
-    diagonal = max(math.sqrt(sum(side * side for side in box)), 1e-9)
-    bound = first.groupBy(label, "_pf").agg(F.max("rank").alias("_got"), F.max("dist").alias("_r"))
+    first = _first_entries(_beside(vectors, label, features, directions, window, probes), k)
+    diagonal = max(diagonal, 1e-9)
+    asked = probes.select(label, F.col(features).alias("_pf"), "need", F.col("_v").alias("_probe"))
+    bound = first.groupBy("_probe").agg(F.max("rank").alias("_got"), F.max("dist").alias("_r"))
     radius = checkpointed(
-        probes.select(label, F.col(features).alias("_pf"), "need")
-        .join(bound, [label, "_pf"], "left")
+        asked.join(bound, "_probe", "left")
         .withColumn("_r", F.when(F.col("_got") == F.col("need"), F.col("_r")).otherwise(F.lit(diagonal)) + F.lit(ROUNDING * diagonal))
         .drop("_got")
     )
     typical = radius.agg(F.percentile_approx("_r", 0.5)).first()[0] or diagonal
     width = max(float(typical) / 2, diagonal / 1_000_000.0, 1e-9)
-    pairs = _pairs_within_radius(vectors, radius, directions, width, label, features).where(
-        (F.col(features) != F.col("_pf")) & (_distance(F.col("_pf"), F.col(features)) <= F.col("_r")))
-    return _candidate_entries(pairs, label, features)
+    orthogonal = directions[: min(PRINCIPAL, len(directions[0]))]
+    found = _first_entries(_pairs_within_radius(vectors, radius, orthogonal, width, label, features), k)
+    return found.join(vectors.select("_v", F.col(features).alias("nf")), "_v").join(asked, "_probe").select(label, "_pf", "rank", "nf")
 
 
-def _nearest_in_orders(orders: list[DataFrame], asked: DataFrame, label: str, features: str, window: int, k: int) -> DataFrame:
+def _nearest_in_orders(orders: list[DataFrame], asked: DataFrame, label: str, features: str, window: int, k: int, dims: int) -> DataFrame:
     """(_v, _near, dist): the ``k`` nearest of the vectors within ``window`` positions of each
     asked vector ``_v`` along any of the orders. Pairs are met block by block and leave the
     join as two numbers and a distance."""
@@ -293,7 +298,7 @@ def _nearest_in_orders(orders: list[DataFrame], asked: DataFrame, label: str, fe
             label, "_v", F.col(features).alias("_pf"), F.col("_pos").alias("_at"), F.explode(F.sequence(F.col("_block") - 1, F.col("_block") + 1)).alias("_block"))
         others = placed.select(label, "_block", "_pos", F.col("_v").alias("_near"), features)
         pairs = mine.join(others, [label, "_block"]).where((F.abs(F.col("_pos") - F.col("_at")) <= window) & (F.col("_near") != F.col("_v")))
-        parts.append(pairs.select("_v", "_near", _distance(F.col("_pf"), F.col(features)).alias("dist")))
+        parts.append(pairs.select("_v", "_near", _distance(F.col("_pf"), F.col(features), dims).alias("dist")))
     return _nearest(reduce(DataFrame.unionByName, parts), k)
 
 
@@ -309,30 +314,23 @@ def _refined_entries(vectors: DataFrame, probes: DataFrame, label: str, features
     with the projection candidates of its nearest ones (at most k * k more each round). Only
     probes and the vectors near them are looked up."""
     known = checkpointed(number_in_order(vectors.select(label, features, "ids"), [label, features], "_v"))
-    orders = []
+    orders, dims = [], len(directions[0])
     for direction in directions:
         projected = known.select(label, features, "_v", _dot(F.col(features), direction).alias("_p"))
         orders.append(checkpointed(number_in_order(projected, [label, "_p", "_v"], "_pos").drop("_p")))
     asked = checkpointed(known.join(probes.select(label, features, "need"), [label, features]).select("_v", "need"))
-    near = checkpointed(_nearest_in_orders(orders, asked, label, features, window, k))
+    near = checkpointed(_nearest_in_orders(orders, asked, label, features, window, k, dims))
     mine, theirs = known.select("_v", F.col(features).alias("_pf")), known.select(F.col("_v").alias("_near"), features)
     for _ in range(rounds):
         middle = near.select(F.col("_near").alias("_v")).distinct()
-        second = _nearest_in_orders(orders, middle, label, features, window, k).select(F.col("_v").alias("_mid"), "_near")
+        second = _nearest_in_orders(orders, middle, label, features, window, k, dims).select(F.col("_v").alias("_mid"), "_near")
         via = near.select("_v", F.col("_near").alias("_mid")).join(second, "_mid").where(F.col("_v") != F.col("_near")).select("_v", "_near").distinct()
-        further = via.join(mine, "_v").join(theirs, "_near").select("_v", "_near", _distance(F.col("_pf"), F.col(features)).alias("dist"))
+        further = via.join(mine, "_v").join(theirs, "_near").select("_v", "_near", _distance(F.col("_pf"), F.col(features), dims).alias("dist"))
         near = checkpointed(_nearest(near.unionByName(further), k))
-    found = near.join(asked, "_v").join(known.select("_v", label, F.col(features).alias("_pf")), "_v").join(
-        known.select(F.col("_v").alias("_near"), features, "ids"), "_near")
-    return _candidate_entries(found, label, features)
-
-
-def _join_by_vector(drawn: DataFrame, known: DataFrame, id_col: str, vector: list[str], how: str) -> DataFrame:
-    """Join drawn rows with what is known of their vector. A vector that most rows share is
-    dealt out to several tasks, each with its own copy of the one row in ``known``."""
-    copies = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ID_SALTS - 1))))
-    salted = drawn.withColumn("_salt", F.pmod(F.xxhash64(id_col, "_j"), F.lit(ID_SALTS)).cast("int"))
-    return salted.join(copies, [*vector, "_salt"], how).drop("_salt")
+    pairs = near.join(asked, "_v").join(known.select(F.col("_v").alias("_near"), "ids"), "_near")
+    found = _first_entries(pairs.select(F.col("_v").alias("_probe"), "need", F.col("_near").alias("_v"), "dist", "ids"), k)
+    return found.join(theirs.select(F.col("_near").alias("_v"), F.col(features).alias("nf")), "_v").join(
+        known.select(F.col("_v").alias("_probe"), label, F.col(features).alias("_pf")), "_probe").select(label, "_pf", "rank", "nf")
 
 
 def smote(
@@ -367,32 +365,35 @@ def smote(
         return originals
 
     minority = rows.join(plan.select(label), label, "left_semi")
-    vectors = checkpointed(distinct_vectors(minority, label, id_col, features, k).join(plan.select(label, "k_total"), label, "inner"))
+    vectors = checkpointed(distinct_vectors(minority, label, id_col, features, k).join(plan.select(label, "k_total"), label, "inner")
+                           .withColumn("_v", F.monotonically_increasing_id()))
     quota = plan.select(label, (F.col("deficit") % F.col("m")).alias("quota"))
     marked = mark_first_in_hash_order(minority, label, id_col, quota, seed + 1, "_extra")
     copies = marked.join(plan, label, "inner").withColumn(
         "_n", (F.floor(F.col("deficit") / F.col("m")) + F.when(F.col("_extra"), 1).otherwise(0)).cast("int")
     ).where(F.col("_n") > 0)
-    copied = copies.select(id_col, label, features, "k_total", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j"))
-    drawn = _join_by_vector(copied, vectors.select(label, features, "c"), id_col, [label, features], "inner")
+    # Only the few copies of a rare vector can draw another one. They are met by their id, so
+    # rows that share a common vector stay spread over the tasks.
+    rare = vectors.where(F.col("c") <= k).select(label, features, "c", F.explode(F.array_distinct("ids")).alias(id_col))
+    copied = copies.join(rare, [label, features, id_col], "left").select(
+        id_col, label, features, "k_total", F.coalesce("c", F.lit(k + 1)).alias("c"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j"))
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(1)), F.greatest(F.col("k_total"), F.lit(1)))
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col("_j"), F.lit(2)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     # The first picks are the vector's own other copies, for which y = x; ``_away`` counts
     # from the first neighbour that is another vector.
-    drawn = checkpointed(drawn.withColumn("_away", pick.cast("long") - (F.col("c") - 1)).withColumn("_u", u))
+    drawn = checkpointed(copied.withColumn("_away", pick.cast("long") - (F.col("c") - 1)).withColumn("_u", u))
 
     # Only vectors that a draw leaves are searched.
-    leaving = drawn.where((F.col("k_total") > 0) & (F.col("_away") >= 0)).select(label, features).distinct()
+    leaves = (F.col("k_total") > 0) & (F.col("_away") >= 0)
+    leaving = drawn.where(leaves).select(label, features).distinct()
     probes = checkpointed(vectors.join(leaving, [label, features], "left_semi").withColumn("need", F.col("k_total") - (F.col("c") - 1)))
     if probes.isEmpty():
         away = drawn.withColumn("_y", F.col(features))
     else:
-        directions = _directions(vectors, features, search.projection_count(), seed)
+        covariance, diagonal = _moments(vectors, features)
+        directions = _directions(covariance, search.projection_count(), seed)
         if search.exact:
-            pairs = _projection_pairs(vectors, label, features, directions, search.side_window(), probes)
-            first = _candidate_entries(_with_vectors(pairs, probes, vectors, label, features), label, features)
-            orthogonal = directions[: min(PRINCIPAL, len(directions[0]))]
-            found = _exact_entries(vectors, probes, first, orthogonal, label, features)
+            found = _exact_entries(vectors, probes, directions, diagonal, search.side_window(), k, label, features)
         else:
             found = _refined_entries(vectors, probes, label, features, directions, search.side_window(), search.rounds, k)
         # At most k entries per vector. Should an approximate search find fewer than
@@ -400,8 +401,8 @@ def smote(
         near = found.groupBy(label, F.col("_pf").alias(features)).agg(
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "nf"))), lambda e: e["nf"]).alias("_near"))
         chosen = F.get("_near", (F.col("_away") % F.size("_near")).cast("int"))
-        away = _join_by_vector(drawn, near, id_col, [label, features], "left").withColumn(
-            "_y", F.when((F.col("k_total") > 0) & (F.col("_away") >= 0), F.coalesce(chosen, F.col(features))).otherwise(F.col(features)))
+        moved = drawn.where(leaves).join(near, [label, features], "left").withColumn("_y", F.coalesce(chosen, F.col(features))).drop("_near")
+        away = moved.unionByName(drawn.where(~leaves).withColumn("_y", F.col(features)))
     synthetic = away.select(
         F.lit(None).cast("string").alias(id_col),
         label,
