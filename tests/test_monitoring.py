@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from vitalflow.operators import model as MD
+from vitalflow.operators import sampling as SM
 from vitalflow.operators.drift import feature_drift
 from vitalflow.operators.ranks import running_sum
 from vitalflow.plans import cohort as P
@@ -85,3 +87,16 @@ def test_chosen_depth_is_the_most_accurate_and_saved(spark, by_glucose):
     chosen = [r for r in found if r["chosen"]]
     assert len(chosen) == 1 and chosen[0]["accuracy"] == max(r["accuracy"] for r in found)
     assert MD.load_model(path, spark).stages[-1].getOrDefault("maxDepth") == chosen[0]["max_depth"]
+
+
+def test_folds_are_balanced_at_the_same_time(spark, by_glucose, monkeypatch):
+    """Each balancing, of three folds and of the whole part, waits for another one to begin."""
+    begun, smote = threading.Barrier(2), SM.smote
+
+    def together(*args, **kwargs):
+        begun.wait(timeout=60)
+        return smote(*args, **kwargs)
+
+    monkeypatch.setattr(SM, "smote", together)
+    found = MO.select_forest_depth(by_glucose, new_work_dir(spark, "depth-test"), depths=(2,), folds=3).collect()
+    assert [(r["max_depth"], r["rows"], r["chosen"]) for r in found] == [(2, 120, True)]
