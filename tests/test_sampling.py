@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -149,4 +150,5 @@ def test_smote_joins_draws_without_copies_of_vectors(spark):
     out = SM.smote(df, "Id", "label", "features", 5, 42)
     assert out.where("synthetic").count() == 37
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert "explode(ids" in plan and "explode([" not in plan
+    multiplied = re.findall(r"Generate explode\((.*?)\), ", plan)
+    assert multiplied and all("#" in by for by in multiplied), "rows are copied a fixed number of times"
