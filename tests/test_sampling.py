@@ -38,6 +38,13 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_split_sorts_only_rows_where_a_quota_ends(spark):
+    """Counts decide all other rows, so the split itself deals out rows once."""
+    split = SM.stratified_split(_labelled(spark, 300, 120), "Id", "is_ill", 0.2, 42)
+    plan = split._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window ") == 1 and "Aggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def _points(spark, seed=3):
     """Made-up training rows: 60 majority, 23 minority, with some repeated vectors."""
     rng = np.random.default_rng(seed)

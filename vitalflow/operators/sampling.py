@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,6 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitalflow.operators.ranks import number_in_order
 from vitalflow.session import checkpointed
@@ -61,28 +63,31 @@ def mark_first_in_hash_order(
     # The keyed rows feed the bucket counts and both halves of the result; a checkpoint
     # computes the input once and cuts its lineage.
     keyed = checkpointed(rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits)))
-    counts = keyed.groupBy(group_col, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(group_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-        .join(quotas.select(F.col(group_col), F.col("quota").alias("_q")), group_col, "left")
-        .withColumn("_q", F.coalesce(F.col("_q"), F.lit(0)))
-    )
-    placed = keyed.join(offsets, [group_col, "_b"], "inner")
-    decided = F.when(F.col("_off") + F.col("_cnt") <= F.col("_q"), F.lit(True)).when(
-        F.col("_off") >= F.col("_q"), F.lit(False)
-    )
-    placed = placed.withColumn("_d", decided)
-    settled = placed.where(F.col("_d").isNotNull()).withColumn(flag, F.col("_d"))
-    rank = Window.partitionBy(group_col, "_b").orderBy("_h", id_col)
-    straddling = (
-        placed.where(F.col("_d").isNull())
-        .withColumn(flag, (F.col("_off") + F.row_number().over(rank)) <= F.col("_q"))
-    )
+    # A few thousand counts per class, whatever the number of rows.
+    counts = defaultdict(dict)
+    for group, bucket, n in keyed.groupBy(group_col, "_b").agg(F.count(F.lit(1))).collect():
+        counts[group][bucket] = n
+    wanted = dict(quotas.select(group_col, "quota").collect())
+    cuts = [(group, *_quota_end(buckets, wanted.get(group) or 0)) for group, buckets in counts.items()]
+    schema = StructType([rows.schema[group_col], StructField("_cut", LongType()), StructField("_left", LongType())])
+    placed = keyed.join(F.broadcast(rows.sparkSession.createDataFrame(cuts, schema)), group_col)
+    straddles = (F.col("_b") == F.col("_cut")) & (F.col("_left") > 0)
+    settled = placed.where(~straddles).withColumn(flag, F.col("_b") < F.col("_cut"))
+    rank = Window.partitionBy(group_col).orderBy("_h", id_col)
+    straddling = placed.where(straddles).withColumn(flag, F.row_number().over(rank) <= F.col("_left"))
     out_cols = rows.columns + [flag]
     return settled.select(*out_cols).unionByName(straddling.select(*out_cols))
 
 
+def _quota_end(buckets: dict[int, int], quota: int) -> tuple[int, int]:
+    """The bucket that a class's quota ends in and how many of its rows still belong to it."""
+    for bucket in sorted(buckets):
+        if buckets[bucket] > quota:
+            return bucket, quota
+        quota -= buckets[bucket]
+    return max(buckets) + 1, 0
+
+
 def largest_remainder_quotas(class_counts: DataFrame, label: str, fraction: float) -> DataFrame:
     """Test quota per class: ceil(fraction * n) rows in total, shared in proportion to class
     sizes by floors first, then the largest remainders (ties to the larger class, then the
