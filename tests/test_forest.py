@@ -34,3 +34,18 @@ def test_depth_limits_the_levels():
     ranges = np.arange(32, dtype=np.uint8).reshape(-1, 1)
     tree = FO.grow(ranges, (np.arange(32) % 2).astype(np.uint8), np.ones(32, np.uint8), 2, np.random.default_rng(1))
     assert len(tree["inputs"]) <= 7
+
+
+def test_rows_walk_to_the_leaf_that_the_cuts_name():
+    """All rows at once end where each ends when it follows the nodes alone; made-up rows."""
+    rng = np.random.default_rng(3)
+    ranges = rng.integers(0, 32, (2000, 3)).astype(np.uint8)
+    label = (rng.random(2000) < 0.5).astype(np.uint8)
+    tree = FO.grow(ranges, label, np.ones(2000, np.uint8), 30, rng)
+    nodes = FO.steps(tree["inputs"], tree["cuts"], tree["children"])
+    assert len(nodes) == len(tree["inputs"])
+    for row, leaf in zip(ranges, FO.walk(ranges, nodes)):
+        node = 0
+        while tree["inputs"][node] >= 0:
+            node = tree["children"][node] + (row[tree["inputs"][node]] > tree["cuts"][node])
+        assert node == leaf

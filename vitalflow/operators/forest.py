@@ -122,14 +122,30 @@ def grow(ranges: np.ndarray, ones: np.ndarray, drawn: np.ndarray, depth: int, rn
 
 def leaves(ranges: np.ndarray, inputs: np.ndarray, cuts: np.ndarray, children: np.ndarray) -> np.ndarray:
     """The leaf that each row ends in."""
-    node, going = np.zeros(len(ranges), np.int64), np.arange(len(ranges))
+    return walk(ranges, steps(inputs, cuts, children))
+
+
+def steps(inputs: np.ndarray, cuts: np.ndarray, children: np.ndarray) -> np.ndarray:
+    """A piece's nodes as one number each, so that a step down reads one place in memory: first
+    child, input and cut. A leaf leads to itself."""
+    leaf = inputs < 0
+    child = np.where(leaf, np.arange(len(inputs)), children).astype(np.int64)
+    return child << 16 | np.where(leaf, 0, inputs).astype(np.int64) << 8 | np.where(leaf, 255, cuts).astype(np.int64)
+
+
+def walk(ranges: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The leaf that each row ends in, from the ``steps`` of a piece."""
+    values, first = np.ascontiguousarray(ranges).ravel(), np.arange(len(ranges)) * ranges.shape[1]
+    ends, going, node = np.zeros(len(ranges), np.int64), np.arange(len(ranges)), np.zeros(len(ranges), np.int64)
     while len(going):
-        at = node[going]
-        by = inputs[at]
-        inner = by >= 0
-        going, at, by = going[inner], at[inner], by[inner]
-        node[going] = children[at] + (ranges[going, by] > cuts[at])
-    return node
+        # Rows that have arrived stay where they are; sorting them out pays only now and then.
+        for _ in range(4):
+            before, step = node, nodes.take(node)
+            node = (step >> 16) + (values.take(first + (step >> 8 & 255)) > (step & 255))
+        moved = node != before
+        ends[going[~moved]] = node[~moved]
+        going, first, node = going[moved], first[moved], node[moved]
+    return ends
 
 
 class Top:
@@ -252,14 +268,15 @@ def _score_file(path: str, ranges: np.ndarray, votes: np.ndarray) -> int:
     for batch in pq.ParquetFile(path).iter_batches(1, columns=["tree", "root", "inputs", "cuts", "children"]):
         root = batch.column(1)[0].as_py()
         inputs, cuts, children = (batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (2, 3, 4))
+        nodes = steps(inputs, cuts, children)
         for start in range(0, len(ranges), BLOCK):
             block = slice(start, start + BLOCK)
             if root == TOP:
-                at[block] = leaves(ranges[block], inputs, cuts, children)
+                at[block] = walk(ranges[block], nodes)
                 votes[block] += cuts[at[block]]  # 0 where a piece follows
             else:
                 here = np.flatnonzero(at[block] == root)
-                votes[start + here] += cuts[leaves(ranges[start + here], inputs, cuts, children)]
+                votes[start + here] += cuts[walk(ranges[start + here], nodes)]
         trees += root == TOP
     return trees
 
